@@ -259,3 +259,30 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.approx_top_products(stages(spark, data_dir).sales)
+
+
+# Graphs and learned views ---------------------------------------------------
+
+
+def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators import graph
+
+    return graph.product_communities(co_purchase_pairs(spark, data_dir))
+
+
+def product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators import graph
+
+    return graph.product_rank(co_purchase_pairs(spark, data_dir))
+
+
+def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators import learn
+
+    return learn.customer_clusters(customers.rfm_metrics(stages(spark, data_dir).purchases))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators import learn
+
+    return learn.product_recommendations(stages(spark, data_dir).purchases)
