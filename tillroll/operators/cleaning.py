@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.schema import LINE_COLUMNS, LINE_KEY
 
 # --------------------------------------------------------------------------
-# Shared SQL stages (DuckDB), used as the start of every reference statement.
+# Shared SQL stages (DuckDB), used as the start of every SQL statement.
 # --------------------------------------------------------------------------
 
 _KEY_SQL = ", ".join(LINE_KEY)
