@@ -8,6 +8,7 @@ from tillroll.functions.columns import (
     line_value,
     month_index,
     month_start,
+    ntz_literal,
     regular_code,
     round_ratio,
     sales_code,

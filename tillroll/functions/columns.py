@@ -19,6 +19,12 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value: _dt.datetime) -> Column:
+    """A zone-less timestamp literal; built from text so that neither the
+    Python process's nor the session's time zone shifts it."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def line_value(quantity="quantity", unit_price="unit_price") -> Column:
     """Exact value of a line, quantity times unit price, as decimal(23,3)."""
     return _col(quantity) * _col(unit_price)

@@ -9,7 +9,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import is_bank_code, line_value, month_start, round_ratio, sales_code
+from tillroll.functions import is_bank_code, line_value, month_start, ntz_literal, round_ratio, sales_code
 from tillroll.operators.cleaning import SALES_CTE_SQL, half_up_sql
 
 
@@ -76,7 +76,7 @@ QUARTER_CUTOFF = _dt.datetime(2010, 12, 31, 0, 0, 0)
 def quarterly_sales(sales: DataFrame, after: _dt.datetime = QUARTER_CUTOFF) -> DataFrame:
     """Revenue per quarter number (1-4, years added together) for lines
     strictly after ``after``."""
-    cutoff = F.lit(after).cast("timestamp_ntz")
+    cutoff = ntz_literal(after)
     return (
         sales.filter(F.col("invoice_date") > cutoff)
         .groupBy(F.quarter("invoice_date").alias("quarter"))

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions import ntz_literal
 from tillroll.operators import cleaning, customers
 from tillroll.plans import jobs
 from tillroll.schema import LINE_COLUMNS
@@ -72,7 +73,7 @@ def new_lines(base: DataFrame, candidates: DataFrame) -> DataFrame:
     if lo is None:
         narrowed = base.filter(date.isNull())
     else:
-        narrowed = base.filter(date.isNull() | date.between(F.lit(lo), F.lit(hi)))
+        narrowed = base.filter(date.isNull() | date.between(ntz_literal(lo), ntz_literal(hi)))
     b = narrowed.select([F.col(c).alias(f"_b_{c}") for c in LINE_COLUMNS])
     cond = [distinct[c].eqNullSafe(b[f"_b_{c}"]) for c in LINE_COLUMNS]
     return distinct.join(b, cond, "left_anti")
