@@ -17,7 +17,14 @@ from tillroll.session import reliable_checkpoint
 #: PageRank damping factor and convergence tolerance (L1 change of ranks).
 DAMPING = 0.85
 TOLERANCE = 1e-10
-CHECK_EVERY = 5
+CHECK_EVERY = 10
+#: Vertex tables up to this many rows are broadcast to the edge partitions
+#: (about 100 bytes a row); larger ones are joined by shuffling.
+BROADCAST_VERTICES = 2_000_000
+
+
+def _vertex_side(df: DataFrame, vertices: int) -> DataFrame:
+    return F.broadcast(df) if vertices <= BROADCAST_VERTICES else df
 
 
 def product_communities(pairs: DataFrame, max_iterations: int = 1000) -> DataFrame:
@@ -49,6 +56,12 @@ def product_communities(pairs: DataFrame, max_iterations: int = 1000) -> DataFra
     )
 
 
+def _log_progress(step: int, delta) -> None:
+    import logging
+
+    logging.getLogger(__name__).debug("pagerank step %d: L1 change %s", step, delta)
+
+
 def product_rank(
     pairs: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE, max_iterations: int = 500
 ) -> DataFrame:
@@ -61,9 +74,10 @@ def product_rank(
         F.col("bought_together_frequency").cast("double").alias("n"),
     )
     out_weight = edges.groupBy("src").agg(F.sum("n").alias("_w"))
+    # Checkpointed for a short lineage, and cached because every step reads it.
     edges = reliable_checkpoint(
         edges.join(out_weight, "src").select("src", "dst", (F.col("n") / F.col("_w")).alias("share"))
-    )
+    ).persist()
     vertices = edges.select(F.col("src").alias("v")).union(edges.select(F.col("dst").alias("v"))).distinct()
     vertices = reliable_checkpoint(vertices)
     n = vertices.count()
@@ -71,28 +85,39 @@ def product_rank(
         return vertices.select(
             F.col("v").alias("stock_code"), F.lit(None).cast("double").alias("rank"), F.lit(None).cast("int").alias("rank_order")
         )
-    ranks = vertices.withColumn("rank", F.lit(1.0 / n))
+    # Start from the weighted-degree distribution, the walk's stationary
+    # distribution without teleports on a symmetric graph: close to the answer.
+    total = out_weight.agg(F.sum("_w")).first()[0]
+    ranks = reliable_checkpoint(
+        vertices.join(out_weight.withColumnRenamed("src", "v"), "v", "left").select(
+            "v", (F.coalesce(F.col("_w"), F.lit(0.0)) / F.lit(float(total))).alias("rank")
+        )
+    )
     teleport = (1.0 - damping) / n
+    settled = ranks
     for i in range(1, max_iterations + 1):
-        contrib = edges.join(ranks, edges["src"] == ranks["v"]).groupBy(F.col("dst").alias("v")).agg(
-            F.sum(F.col("rank") * F.col("share")).alias("_in")
+        contrib = (
+            edges.join(_vertex_side(ranks, n), edges["src"] == ranks["v"])
+            .groupBy(F.col("dst").alias("v"))
+            .agg(F.sum(F.col("rank") * F.col("share")).alias("_in"))
         )
-        nxt = vertices.join(contrib, "v", "left").select(
+        ranks = vertices.join(_vertex_side(contrib, n), "v", "left").select(
             "v", (F.lit(teleport) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank")
         )
         if i % CHECK_EVERY == 0:
-            nxt = reliable_checkpoint(nxt)
+            ranks = reliable_checkpoint(ranks)
+            # The change over the last CHECK_EVERY steps bounds the last step's.
             delta = (
-                nxt.join(ranks.withColumnRenamed("rank", "_old"), "v")
+                ranks.join(settled.withColumnRenamed("rank", "_old"), "v")
                 .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))))
                 .first()[0]
             )
-            ranks = nxt
+            settled = ranks
+            _log_progress(i, delta)
             if delta is not None and delta < tolerance:
                 break
-        else:
-            ranks = nxt
     from tillroll.operators.ranking import global_row_number
 
     ordered = global_row_number(ranks, [F.col("rank").desc(), F.col("v").asc()], name="rank_order")
+    edges.unpersist()
     return ordered.select(F.col("v").alias("stock_code"), "rank", F.col("rank_order").cast("int"))

@@ -50,10 +50,13 @@ def load_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every export line, store the good lines as typed invoice lines,
     quarantine the bad ones with a reason and count lines per file."""
     store = feed_store(spark, data_dir)
-    parsed = parsed_exports(spark, data_dir)
-    store.write("export_quarantine", exports.quarantined_lines(parsed))
-    store.write("export_file_counts", exports.lines_per_file(parsed))
-    return store.write("export_lines", exports.good_export_lines(parsed))
+    parsed = parsed_exports(spark, data_dir).persist()
+    try:
+        store.write("export_quarantine", exports.quarantined_lines(parsed))
+        store.write("export_file_counts", exports.lines_per_file(parsed))
+        return store.write("export_lines", exports.good_export_lines(parsed))
+    finally:
+        parsed.unpersist()
 
 
 def export_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,9 +99,12 @@ def merge_into_store(store: TableStore, base: DataFrame, good: DataFrame) -> Dat
 def merge_exports_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store = feed_store(spark, data_dir)
     base = stored_lines(store, spark, data_dir)
-    parsed = parsed_exports(spark, data_dir)
-    store.write("export_quarantine", exports.quarantined_lines(parsed))
-    return merge_into_store(store, base, exports.good_export_lines(parsed)).select(*LINE_COLUMNS)
+    parsed = parsed_exports(spark, data_dir).persist()
+    try:
+        store.write("export_quarantine", exports.quarantined_lines(parsed))
+        return merge_into_store(store, base, exports.good_export_lines(parsed)).select(*LINE_COLUMNS)
+    finally:
+        parsed.unpersist()
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

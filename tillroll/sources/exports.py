@@ -31,13 +31,29 @@ HEADER, EMPTY, GOOD, BAD = "header", "empty", "good", "bad"
 
 
 def _field(line: Column, i: int) -> Column:
-    """The i-th (1-based) field of a good line, unquoted; an empty field is null."""
-    raw = F.regexp_extract(line, EIGHT_FIELDS, i)
+    """The i-th (1-based) field of a well-formed line, unquoted; an empty
+    field is null.  Lines without quotes are split on commas; only quoted
+    lines pay for the full CSV pattern."""
+    quoted_line = line.contains('"')
+    raw = F.when(quoted_line, F.regexp_extract(line, EIGHT_FIELDS, i)).otherwise(
+        F.try_element_at(F.split(line, ",", -1), F.lit(i))
+    )
     quoted = raw.startswith('"')
     inner = F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), '""', '"')
     return F.when(quoted, inner).when(raw == "", F.lit(None)).otherwise(raw)
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Spread a small input (e.g. one file) over the cluster's cores before
+    the CPU-heavy parse; inputs that already have enough partitions are left
+    as they are."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores, "file_name", "line_no")
+    return rows
+
+
 def parse_export_rows(rows: DataFrame) -> DataFrame:
     """Classify and parse every line of ``rows`` (file_name, line_no,
     received_at, line).
@@ -45,8 +61,9 @@ def parse_export_rows(rows: DataFrame) -> DataFrame:
     Adds ``kind`` (header, empty, good, bad), ``reason`` for bad lines and
     the eight typed line columns (null unless good).
     """
+    rows = _spread(rows)
     line = F.col("line")
-    shaped = line.rlike(EIGHT_FIELDS)
+    shaped = F.when(line.contains('"'), line.rlike(EIGHT_FIELDS)).otherwise(F.size(F.split(line, ",", -1)) == 8)
     f = {name: _field(line, i + 1) for i, name in enumerate(LINE_COLUMNS)}
     date_parts = [F.regexp_extract(f["invoice_date"], DATE_PATTERN, k).try_cast("int") for k in range(1, 6)]
     month, day, year, hour, minute = date_parts
