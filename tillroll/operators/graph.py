@@ -68,12 +68,14 @@ def product_rank(
     """Weighted PageRank of the directed pair graph (edge a -> b weighted by
     the pair count), by power iteration to an L1 change below ``tolerance``.
     ``rank_order`` is 1 for the highest rank, ties by stock code."""
-    edges = pairs.select(
-        F.col("product_bought").alias("src"),
-        F.col("bought_with").alias("dst"),
-        F.col("bought_together_frequency").cast("double").alias("n"),
+    edges = reliable_checkpoint(
+        pairs.select(
+            F.col("product_bought").alias("src"),
+            F.col("bought_with").alias("dst"),
+            F.col("bought_together_frequency").cast("double").alias("n"),
+        )
     )
-    out_weight = edges.groupBy("src").agg(F.sum("n").alias("_w"))
+    out_weight = reliable_checkpoint(edges.groupBy("src").agg(F.sum("n").alias("_w")))
     # Checkpointed for a short lineage, and cached because every step reads it.
     edges = reliable_checkpoint(
         edges.join(out_weight, "src").select("src", "dst", (F.col("n") / F.col("_w")).alias("share"))
