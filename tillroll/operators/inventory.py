@@ -168,7 +168,8 @@ def co_purchase_pairs(
     ``weight_a * weight_b``.  The pairs come from an equi-join of the items
     with themselves on the basket: adaptive execution splits a skewed
     basket partition over several tasks, and pair counts are combined
-    map-side before they are shuffled.
+    map-side before they are shuffled.  Work is the sum of squared basket
+    sizes in distinct codes, which the definition of the count requires.
     """
     items = basket_item_lines(clean, basket_col)
     weighted = items.groupBy(basket_col, "stock_code").agg(F.count(F.lit(1)).alias("_w"))
@@ -178,12 +179,20 @@ def co_purchase_pairs(
     right = weighted.select(
         F.col(basket_col).alias("_basket"), F.col("stock_code").alias("bought_with"), F.col("_w").alias("_wb")
     )
-    pairs = left.join(right, "_basket").filter(F.col("product_bought") != F.col("bought_with"))
-    return (
+    # Each unordered pair is counted once (a < b) and mirrored afterwards,
+    # which halves the joined rows and the pair aggregation.
+    pairs = left.join(right, "_basket").filter(F.col("product_bought") < F.col("bought_with"))
+    counted = (
         pairs.groupBy("product_bought", "bought_with")
         .agg(F.sum(F.col("_wa") * F.col("_wb")).cast("long").alias("bought_together_frequency"))
         .filter(F.col("bought_together_frequency") >= min_count)
     )
+    mirrored = counted.select(
+        F.col("bought_with").alias("product_bought"),
+        F.col("product_bought").alias("bought_with"),
+        "bought_together_frequency",
+    )
+    return counted.unionByName(mirrored)
 
 
 _PAIRS_CTE_SQL = f"""{DEDUPED_CTE_SQL},

@@ -47,14 +47,20 @@ WINDOW_GRACE = "2 hours"
 LATE_AFTER_SECONDS = 3600
 
 
+#: Version of the streaming plans.  Structured Streaming cannot resume a
+#: stateful query whose plan has changed, so tables and progress live under
+#: this version; raise it whenever a stream's plan or output changes.
+PLAN_VERSION = 1
+
+
 class FeedPaths:
     """Where the feed jobs of one dataset keep their tables and progress."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
-        self.root = f"{store_root(spark, data_dir)}/stream"
-        self.state = stream_state_root(spark, data_dir)
+        self.root = f"{store_root(spark, data_dir)}/stream/v{PLAN_VERSION}"
+        self.state = f"{stream_state_root(spark, data_dir)}/v{PLAN_VERSION}"
         self.lines = f"{self.root}/lines"
         self.quarantine = f"{self.root}/quarantine"
         self.store = TableStore(spark, self.root)
