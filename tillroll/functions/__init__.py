@@ -2,6 +2,7 @@
 
 from tillroll.functions.columns import (
     cancelled_line,
+    epoch_seconds,
     integral_div,
     cancellation_invoice,
     is_bank_code,
@@ -13,4 +14,5 @@ from tillroll.functions.columns import (
     round_ratio,
     sales_code,
     truncated_percent,
+    utc_instant,
 )

@@ -25,6 +25,21 @@ def ntz_literal(value: _dt.datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+def utc_instant(ts_ntz) -> Column:
+    """A zone-less timestamp read as UTC, as an instant; never shifted by the
+    session time zone or its daylight-saving changes."""
+    t = _col(ts_ntz)
+    return F.make_timestamp(
+        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t) + F.lit(0).cast("decimal(8,6)"),
+        F.lit("UTC"),
+    )
+
+
+def epoch_seconds(ts_ntz) -> Column:
+    """Seconds from 1970-01-01 00:00 to a zone-less timestamp, as a double."""
+    return F.unix_micros(utc_instant(ts_ntz)) / 1_000_000
+
+
 def line_value(quantity="quantity", unit_price="unit_price") -> Column:
     """Exact value of a line, quantity times unit price, as decimal(23,3)."""
     return _col(quantity) * _col(unit_price)

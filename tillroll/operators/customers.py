@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import cancelled_line, line_value, month_index, month_start, round_ratio, truncated_percent
+from tillroll.functions import cancelled_line, epoch_seconds, line_value, month_index, month_start, round_ratio, truncated_percent
 from tillroll.functions.columns import ORIGIN_MONTH
 from tillroll.operators.cleaning import DEDUPED_CTE_SQL, SALES_CTE_SQL, half_up_sql
 from tillroll.operators.ranking import global_ntile
@@ -508,3 +508,74 @@ SELECT invoice_no, min(invoice_date) AS invoice_date, min(customer_id) AS custom
        count(*) AS lines, sum(quantity)::BIGINT AS units, coalesce(sum(quantity * unit_price), 0) AS value,
        starts_with(invoice_no, 'C') AS is_cancellation
 FROM clean GROUP BY invoice_no"""
+
+
+# --------------------------------------------------------------------------
+# Repeat-purchase timing and country cohorts
+# --------------------------------------------------------------------------
+
+
+def customer_purchase_gaps(purchases: DataFrame) -> DataFrame:
+    """Per customer: distinct purchase timestamps, first and last purchase,
+    mean and longest gap in days between consecutive purchase timestamps
+    (null with fewer than two).
+
+    The mean gap telescopes to (last - first) / (n - 1), so only the longest
+    gap needs a per-customer window, run over distinct timestamps rather
+    than lines.
+    """
+    stamps = purchases.filter(F.col("invoice_date").isNotNull()).select("customer_id", "invoice_date").distinct()
+    prev = F.lag("invoice_date").over(Window.partitionBy("customer_id").orderBy("invoice_date"))
+    gaps = stamps.withColumn("_gap", (epoch_seconds("invoice_date") - epoch_seconds(prev)) / 86400.0)
+    per_customer = gaps.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("purchase_times"),
+        F.min("invoice_date").alias("first_purchase"),
+        F.max("invoice_date").alias("last_purchase"),
+        F.max("_gap").alias("longest_gap_days"),
+    )
+    span = (epoch_seconds("last_purchase") - epoch_seconds("first_purchase")) / 86400.0
+    return per_customer.select(
+        "customer_id",
+        "purchase_times",
+        "first_purchase",
+        "last_purchase",
+        F.when(F.col("purchase_times") > 1, span / (F.col("purchase_times") - 1)).alias("mean_gap_days"),
+        "longest_gap_days",
+    )
+
+
+CUSTOMER_PURCHASE_GAPS_SQL = f"""
+WITH {SALES_CTE_SQL},
+s AS (SELECT DISTINCT customer_id, invoice_date FROM purchases WHERE invoice_date IS NOT NULL),
+g AS (SELECT *, epoch(invoice_date) - epoch(lag(invoice_date) OVER (PARTITION BY customer_id ORDER BY invoice_date)) AS gap FROM s)
+SELECT customer_id, count(*) AS purchase_times, min(invoice_date) AS first_purchase, max(invoice_date) AS last_purchase,
+       CASE WHEN count(*) > 1 THEN (epoch(max(invoice_date)) - epoch(min(invoice_date))) / 86400.0 / (count(*) - 1) END
+           AS mean_gap_days,
+       max(gap) / 86400.0 AS longest_gap_days
+FROM g GROUP BY customer_id"""
+
+
+def country_cohort_counts(purchases: DataFrame) -> DataFrame:
+    """Buyers of each (country, monthly cohort) active k months after their
+    first month, with no horizon.  A customer's country is the smallest
+    country text on their purchases (customers keep one country; a stray
+    spelling must not split a customer)."""
+    per_customer = purchases.groupBy("customer_id").agg(
+        F.array_sort(F.collect_set("visit_month")).alias("months"), F.min("country").alias("country")
+    ).filter(F.size("months") > 0)
+    first = F.col("months")[0]
+    offsets = per_customer.select(
+        "country", first.alias("first_month"), F.explode(F.transform("months", lambda m: m - first)).alias("month_offset")
+    )
+    return offsets.groupBy("country", "first_month", F.col("month_offset").cast("int").alias("month_offset")).agg(
+        F.count(F.lit(1)).alias("buyers")
+    )
+
+
+COUNTRY_COHORT_COUNTS_SQL = f"""
+WITH {SALES_CTE_SQL},
+c AS (SELECT customer_id, min(country) AS country, min(visit_month) AS first_month
+      FROM purchases WHERE visit_month IS NOT NULL GROUP BY customer_id),
+a AS (SELECT DISTINCT customer_id, visit_month FROM purchases WHERE visit_month IS NOT NULL)
+SELECT c.country, c.first_month, (a.visit_month - c.first_month)::INTEGER AS month_offset, count(*) AS buyers
+FROM a JOIN c USING (customer_id) GROUP BY 1, 2, 3"""

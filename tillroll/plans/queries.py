@@ -286,3 +286,11 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillroll.operators import learn
 
     return learn.product_recommendations(stages(spark, data_dir).purchases)
+
+
+def customer_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_purchase_gaps(stages(spark, data_dir).purchases)
+
+
+def country_cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.country_cohort_counts(stages(spark, data_dir).purchases)

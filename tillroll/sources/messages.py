@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.functions import utc_instant
 from tillroll.schema import LINE_COLUMNS, PRICE_TYPE
 
 MESSAGE_SCHEMA = T.StructType(
@@ -126,11 +127,3 @@ def message_quality(messages: DataFrame) -> DataFrame:
             "max_arrival",
         )
     )
-
-
-def utc_instant(ts_ntz: Column) -> Column:
-    """A zone-less timestamp read as UTC, as a timestamp (instant)."""
-    return F.make_timestamp(
-        F.year(ts_ntz), F.month(ts_ntz), F.dayofmonth(ts_ntz), F.hour(ts_ntz), F.minute(ts_ntz), F.second(ts_ntz),
-        F.lit("UTC"),
-    )

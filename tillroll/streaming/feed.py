@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from tillroll.functions import month_start, sales_code
+from tillroll.functions import month_start, sales_code, utc_instant
 from tillroll.schema import LINE_COLUMNS, LINE_SCHEMA
 from tillroll.session import store_root, stream_state_root
-from tillroll.sources.messages import MESSAGE_SCHEMA, first_deliveries, parse_messages, utc_instant
+from tillroll.sources.messages import MESSAGE_SCHEMA, first_deliveries, parse_messages
 from tillroll.sources.store import TableStore
 
 INGESTED_SCHEMA = T.StructType(
