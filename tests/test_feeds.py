@@ -11,9 +11,9 @@ from tillroll.sources import exports, messages
 from tillroll.sources.tables import read_table
 
 
-@pytest.fixture(scope="module")
-def export_rows(spark):
-    return read_table(spark, dataset("sf0.01"), "export_rows")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def export_rows(spark, request):
+    return read_table(spark, dataset(request.param), "export_rows")
 
 
 def test_export_lines_match_python_csv(spark, export_rows):
@@ -57,8 +57,9 @@ def test_export_file_report_laws_and_resends(spark, export_rows):
     assert any(r["resend_of"] for r in report)
 
 
-def test_message_parsing_matches_python_json(spark):
-    msgs = read_table(spark, dataset("sf0.01"), "line_messages")
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_message_parsing_matches_python_json(spark, data):
+    msgs = read_table(spark, dataset(data), "line_messages")
     parsed = messages.parse_messages(msgs).collect()
     bad = 0
     for r in parsed:
@@ -99,26 +100,25 @@ def test_ingest_keeps_first_delivery_once(spark):
 
 
 def test_ingest_survives_restart_and_replay(spark, tmp_path):
-    """Split the feed into files, ingest part, restart with the rest, and
-    replay one micro-batch: the final table is the one-shot result."""
+    """Feed the deliveries in three micro-batches in offset order, delivering
+    the second one twice as after a stop before its progress was saved: the
+    final table is the one-shot result."""
     from tillroll.streaming import feed
 
     src = read_table(spark, dataset("sf0.01"), "line_messages")
-    folder = tmp_path / "feed"
-    parts = src.orderBy("msg_offset").repartitionByRange(4, "msg_offset").collect()
-    ordered = sorted(parts, key=lambda r: r["msg_offset"])
+    ordered = sorted(src.collect(), key=lambda r: r["msg_offset"])
     chunk = len(ordered) // 3 + 1
     batches = [ordered[i : i + chunk] for i in range(0, len(ordered), chunk)]
-    sink_dir = tmp_path / "out"
-    sink = feed.LineIngest(spark, str(sink_dir / "lines"), str(sink_dir / "quarantine"))
+    sink = feed.LineIngest(spark, str(tmp_path / "lines"), str(tmp_path / "quarantine"))
     for i, b in enumerate(batches):
         df = spark.createDataFrame(b, src.schema)
         sink(df, i)
         if i == 1:
-            sink(df, i)  # the same micro-batch delivered again after a stop
-    got = spark.read.parquet(str(sink_dir / "lines")).collect()
+            sink(df, i)
+    got = spark.read.parquet(str(tmp_path / "lines")).collect()
     assert_same_rows(got, brute_ingest(spark, dataset("sf0.01")))
-    assert folder is not None
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine")).count()
+    assert quarantined == len({r["msg_key"] for r in ordered}) - len(got)
 
 
 def test_stream_reports_match_batch(spark):
@@ -212,3 +212,27 @@ def test_message_quality_law(spark):
     assert sum(r["deliveries"] for r in rows) == msgs.count()
     bad = sum(1 for r in msgs.collect() if brute.parse_payload(r["payload"]) is None)
     assert sum(r["bad_payloads"] for r in rows) == bad
+
+
+def test_ingest_resumes_from_checkpoint(spark, tmp_path):
+    """The feed arrives as three files; the job runs after the first and again
+    after the rest, resuming from its saved progress."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tillroll.streaming import feed
+
+    source = dataset("sf0.01")
+    table = pq.read_table(f"{source}/line_messages.parquet").sort_by("msg_offset")
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    n = table.num_rows
+    cuts = [0, n // 3, 2 * n // 3, n]
+    pq.write_table(table.slice(cuts[0], cuts[1] - cuts[0]), folder / "line_messages-0.parquet")
+    first = feed.ingest_line_messages(spark, str(folder)).count()
+    assert 0 < first
+    for i in (1, 2):
+        pq.write_table(table.slice(cuts[i], cuts[i + 1] - cuts[i]), folder / f"line_messages-{i}.parquet")
+    got = feed.ingest_line_messages(spark, str(folder)).collect()
+    assert_same_rows(got, brute_ingest(spark, source))
+    assert isinstance(table, pa.Table)

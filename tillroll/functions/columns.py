@@ -30,7 +30,7 @@ def utc_instant(ts_ntz) -> Column:
     session time zone or its daylight-saving changes."""
     t = _col(ts_ntz)
     return F.make_timestamp(
-        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t) + F.lit(0).cast("decimal(8,6)"),
+        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.date_part(F.lit("SECOND"), t),
         F.lit("UTC"),
     )
 

@@ -73,7 +73,7 @@ def message_stream(spark: SparkSession, data_dir: str, table: str = "line_messag
     """The message table of ``data_dir`` read as a stream of files."""
     return (
         spark.readStream.schema(MESSAGE_SCHEMA)
-        .option("pathGlobFilter", f"{table}.parquet")
+        .option("pathGlobFilter", f"{table}*.parquet")
         .option("maxFilesPerTrigger", 1)
         .parquet(data_dir)
     )
