@@ -135,3 +135,30 @@ def test_export_result_tables_round_trip(spark):
 def test_stage_columns(spark):
     raw = read_invoice_lines(spark, dataset("sf0.001"))
     assert cleaning.clean_lines(raw).columns == LINE_COLUMNS
+
+
+def test_read_lines_csv_matches_export_parser(spark, tmp_path):
+    """A day's export file read with the CSV reader gives the same typed
+    lines as the line-by-line export parser."""
+    from tillroll.sources.csv import read_lines_csv
+    from tillroll.sources.store import replace_view
+
+    rows = read_table(spark, dataset("sf0.01"), "export_rows")
+    parsed = feeds.exports.parse_export_rows(rows)
+    clean_files = (
+        parsed.groupBy("file_name")
+        .agg(F.count_if(F.col("kind") == "bad").alias("bad"), F.count_if(F.col("kind") == "empty").alias("empty"),
+             F.count("*").alias("n"))
+        .filter("bad = 0 AND empty = 0 AND n > 20")
+        .orderBy("file_name")
+        .first()
+    )
+    name = clean_files["file_name"]
+    lines = [r["line"] for r in rows.filter(F.col("file_name") == name).orderBy("line_no").collect()]
+    path = tmp_path / "day.csv"
+    path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    got = read_lines_csv(spark, str(path))
+    want = parsed.filter((F.col("file_name") == name) & (F.col("kind") == "good")).select(*LINE_COLUMNS)
+    assert_same_rows(got.collect(), want.collect())
+    view = replace_view(got, "day_lines")
+    assert spark.sql("SELECT count(*) FROM day_lines").first()[0] == view.count() == len(lines) - 1

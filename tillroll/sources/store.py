@@ -79,3 +79,10 @@ class TableStore:
         entry = [(version, snapshot, count, _dt.datetime.now(_dt.timezone.utc))]
         self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path(name))
         return stored
+
+
+def replace_view(df: DataFrame, name: str) -> DataFrame:
+    """Name ``df`` as a temporary view for SQL users, replacing any view of
+    that name, and return the view."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
