@@ -217,7 +217,6 @@ def test_message_quality_law(spark):
 def test_ingest_resumes_from_checkpoint(spark, tmp_path):
     """The feed arrives as three files; the job runs after the first and again
     after the rest, resuming from its saved progress."""
-    import pyarrow as pa
     import pyarrow.parquet as pq
 
     from tillroll.streaming import feed
@@ -235,4 +234,3 @@ def test_ingest_resumes_from_checkpoint(spark, tmp_path):
         pq.write_table(table.slice(cuts[i], cuts[i + 1] - cuts[i]), folder / f"line_messages-{i}.parquet")
     got = feed.ingest_line_messages(spark, str(folder)).collect()
     assert_same_rows(got, brute_ingest(spark, source))
-    assert isinstance(table, pa.Table)

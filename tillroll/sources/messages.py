@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions import utc_instant
 from tillroll.schema import LINE_COLUMNS, PRICE_TYPE
 
 MESSAGE_SCHEMA = T.StructType(
