@@ -32,11 +32,26 @@ def feed_store(spark: SparkSession, data_dir: str) -> TableStore:
     return TableStore(spark, f"{store_root(spark, data_dir)}/feed")
 
 
-def stored_lines(store: TableStore, spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's current line store, or the dataset's table before any merge."""
+#: The stored line table is partitioned by invoice month (yyyymm), so the
+#: merge reads only the months that new lines fall in.
+LINE_MONTH = "line_month"
+
+
+def month_key(ts: str = "invoice_date"):
+    return (F.year(ts) * 100 + F.month(ts)).cast("int")
+
+
+def line_store_frame(store: TableStore, spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's line store with its month partition column, or the
+    dataset's table (month computed) before any merge."""
     if store.exists(LINE_STORE):
-        return store.read(LINE_STORE).select(*LINE_COLUMNS)
-    return read_invoice_lines(spark, data_dir)
+        return store.read(LINE_STORE)
+    return read_invoice_lines(spark, data_dir).withColumn(LINE_MONTH, month_key())
+
+
+def stored_lines(store: TableStore, spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's current line store (eight line columns)."""
+    return line_store_frame(store, spark, data_dir).select(*LINE_COLUMNS)
 
 
 def parsed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,11 +87,15 @@ def new_lines(base: DataFrame, candidates: DataFrame) -> DataFrame:
     read from two collected scalars so the range reaches the Parquet scan."""
     distinct = candidates.select(*LINE_COLUMNS).distinct()
     lo, hi = distinct.agg(F.min("invoice_date"), F.max("invoice_date")).first()
-    date = F.col("invoice_date")
+    if LINE_MONTH not in base.columns:
+        base = base.withColumn(LINE_MONTH, month_key())
+    date, month = F.col("invoice_date"), F.col(LINE_MONTH)
     if lo is None:
-        narrowed = base.filter(date.isNull())
+        narrowed = base.filter(month.isNull() & date.isNull())
     else:
-        narrowed = base.filter(date.isNull() | date.between(ntz_literal(lo), ntz_literal(hi)))
+        in_months = month.between(lo.year * 100 + lo.month, hi.year * 100 + hi.month)
+        in_dates = date.between(ntz_literal(lo), ntz_literal(hi))
+        narrowed = base.filter((month.isNull() & date.isNull()) | (in_months & in_dates))
     b = narrowed.select([F.col(c).alias(f"_b_{c}") for c in LINE_COLUMNS])
     cond = [distinct[c].eqNullSafe(b[f"_b_{c}"]) for c in LINE_COLUMNS]
     return distinct.join(b, cond, "left_anti")
@@ -86,7 +105,8 @@ def merge_into_store(store: TableStore, base: DataFrame, good: DataFrame) -> Dat
     """Append the new lines of ``good`` to the line store; record how many
     lines were inserted and how many were already present."""
     fresh = new_lines(base, good)
-    merged = store.write(LINE_STORE, base.select(*LINE_COLUMNS).unionByName(fresh))
+    lines = base.select(*LINE_COLUMNS).unionByName(fresh).withColumn(LINE_MONTH, month_key())
+    merged = store.write(LINE_STORE, lines, partition_by=[LINE_MONTH]).select(*LINE_COLUMNS)
     inserted = merged.count() - base.count()
     candidates = good.count()
     report = store.spark.createDataFrame(
@@ -98,7 +118,7 @@ def merge_into_store(store: TableStore, base: DataFrame, good: DataFrame) -> Dat
 
 def merge_exports_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store = feed_store(spark, data_dir)
-    base = stored_lines(store, spark, data_dir)
+    base = line_store_frame(store, spark, data_dir)
     parsed = parsed_exports(spark, data_dir).persist()
     try:
         store.write("export_quarantine", exports.quarantined_lines(parsed))
