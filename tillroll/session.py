@@ -22,6 +22,14 @@ def build_session(master: str | None = None, app_name: str = "tillroll") -> Spar
         builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        # Streaming state (per month, customer, customer-day, country-hour)
+        # lives in RocksDB on executor disks rather than on the JVM heap.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
+        # Checkpoint files of this session are removed by Spark once unused.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
