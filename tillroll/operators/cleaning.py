@@ -67,6 +67,15 @@ def half_up_sql(num: str, den: str, places: int = 0, num_scale: int = 0) -> str:
 # --------------------------------------------------------------------------
 
 
+def line_groups(raw: DataFrame) -> DataFrame:
+    """One row per group of lines equal on every column but ``invoice_no``:
+    the surviving line (smallest invoice number) and ``copies``, the group's
+    size.  Both the clean stage and its audit counts derive from it."""
+    return raw.groupBy(*LINE_KEY).agg(
+        F.min("invoice_no").alias("invoice_no"), F.count(F.lit(1)).alias("copies")
+    ).select(*LINE_COLUMNS, "copies")
+
+
 def deduplicate_lines(raw: DataFrame) -> DataFrame:
     """Collapse lines equal on every column but ``invoice_no`` into one line.
 
@@ -380,10 +389,14 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     raw rows is the sum of group sizes, deduped rows are the groups, and the
     description tests apply per group.
     """
-    groups = raw.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("_n"))
+    return audit_from_groups(raw.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("copies")))
+
+
+def audit_from_groups(groups: DataFrame) -> DataFrame:
+    """The four stage counts from line groups with their ``copies``."""
     d = F.col("description")
     counts = groups.agg(
-        F.sum("_n").alias("raw"),
+        F.sum("copies").alias("raw"),
         F.count(F.lit(1)).alias("deduped"),
         F.count_if(d.isNotNull()).alias("described"),
         F.count_if(d.isNotNull() & ~d.startswith("?")).alias("clean"),

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning, customers, inventory, sales
+from tillroll.schema import LINE_COLUMNS
 from tillroll.session import store_root
 from tillroll.sources.store import TableStore
 from tillroll.sources.tables import read_invoice_lines
@@ -32,10 +33,19 @@ def store_for(spark: SparkSession, data_dir: str) -> TableStore:
 
 
 def build_clean_lines(store: TableStore, raw: DataFrame) -> DataFrame:
-    """Store the clean stage; record the row count after each of its steps."""
-    audit = cleaning.cleaning_audit(raw)
-    store.write("cleaning_audit", audit)
-    return store.write(CLEAN_LINES, cleaning.clean_lines(raw))
+    """Store the clean stage; record the row count after each of its steps.
+
+    The line groups are aggregated once and kept for both outputs, so the
+    raw table is shuffled once; a lost cached block is recomputed from the
+    (deterministic) aggregation."""
+    groups = cleaning.line_groups(raw).persist()
+    try:
+        store.write("cleaning_audit", cleaning.audit_from_groups(groups))
+        deduped = groups.select(*LINE_COLUMNS)
+        clean = cleaning.drop_unclear_descriptions(cleaning.drop_blank_descriptions(deduped))
+        return store.write(CLEAN_LINES, clean)
+    finally:
+        groups.unpersist()
 
 
 def build_invoice_sales(store: TableStore, clean: DataFrame) -> DataFrame:
