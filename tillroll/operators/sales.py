@@ -316,3 +316,49 @@ SELECT *, CASE WHEN count(*) OVER () >= 2 AND stddev_samp(sales_over_month::DOUB
                     AND stddev_samp(monthly_customer_count::DOUBLE) OVER () > 0
                THEN corr(sales_over_month::DOUBLE, monthly_customer_count::DOUBLE) OVER () END AS correlation
 FROM j ORDER BY month"""
+
+
+def price_change_events(sales: DataFrame) -> DataFrame:
+    """Days on which a product's usual selling price changed.
+
+    A product's price on a sale day is the price charged on most of that
+    day's sales lines (the lowest such price on ties).  One row per (product,
+    day) whose price differs from the product's previous sale day, with both
+    prices and the percent change rounded half away from zero to 2 places.
+    Lines are first counted per (product, day, price), so the windows see a
+    few rows per product-day and one row per product-day respectively.
+    """
+    dated = sales.filter(F.col("invoice_date").isNotNull()).withColumn("day", F.col("invoice_date").cast("date"))
+    counts = dated.groupBy("stock_code", "day", "unit_price").agg(F.count(F.lit(1)).alias("_lines"))
+    modal = Window.partitionBy("stock_code", "day").orderBy(F.col("_lines").desc(), F.col("unit_price").asc())
+    daily = counts.withColumn("_rank", F.row_number().over(modal)).filter(F.col("_rank") == 1).select(
+        "stock_code", "day", F.col("unit_price").alias("price")
+    )
+    by_day = Window.partitionBy("stock_code").orderBy("day")
+    changes = daily.withColumn("previous_day", F.lag("day").over(by_day)).withColumn(
+        "previous_price", F.lag("price").over(by_day)
+    )
+    return changes.filter(F.col("previous_price").isNotNull() & (F.col("price") != F.col("previous_price"))).select(
+        "stock_code",
+        "day",
+        "previous_day",
+        "previous_price",
+        "price",
+        round_ratio((F.col("price") - F.col("previous_price")) * 100, F.col("previous_price"), 2, num_scale=3).alias(
+            "change_pct"
+        ),
+    )
+
+
+PRICE_CHANGE_EVENTS_SQL = f"""
+WITH {SALES_CTE_SQL},
+c AS (SELECT stock_code, invoice_date::DATE AS day, unit_price, count(*) AS lines
+      FROM sales WHERE invoice_date IS NOT NULL GROUP BY 1, 2, 3),
+d AS (SELECT stock_code, day, unit_price AS price FROM (
+          SELECT *, row_number() OVER (PARTITION BY stock_code, day ORDER BY lines DESC, unit_price) AS rn FROM c)
+      WHERE rn = 1),
+l AS (SELECT *, lag(day) OVER (PARTITION BY stock_code ORDER BY day) AS previous_day,
+             lag(price) OVER (PARTITION BY stock_code ORDER BY day) AS previous_price FROM d)
+SELECT stock_code, day, previous_day, previous_price, price,
+       {half_up_sql("100 * (price - previous_price)", "previous_price", 2, 3)} AS change_pct
+FROM l WHERE previous_price IS NOT NULL AND price <> previous_price"""

@@ -294,3 +294,7 @@ def customer_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.country_cohort_counts(stages(spark, data_dir).purchases)
+
+
+def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.price_change_events(stages(spark, data_dir).sales)
