@@ -37,6 +37,8 @@ ROWS = [
     ("500012", "POST", "POSTAGE", 1, T1, Decimal("18.000"), 12345, "France"),
     ("C500013", "22000", "MUG", -2, None, Decimal("1.000"), 12345, "France"),
     ("500014", "22001", "CUP", 1, T2, Decimal("1.000"), 12345, "France"),
+    ("500015", "22000", "mixed up", -1, T0, Decimal("0"), None, "France"),
+    ("500016", "22000", "missing", -1, T0, Decimal("0"), None, "Germany"),
 ]
 
 
@@ -77,9 +79,11 @@ def test_clean_stage_and_text_rules(spark):
     assert "" in descs and "?missing" not in descs and None not in descs
     described = cleaning.drop_blank_descriptions(cleaning.deduplicate_lines(raw))
     offs = sorted(r["description"] for r in cleaning.write_off_lines(described).collect())
-    assert offs == ["?missing", "lost", "sold as set"]
+    assert offs == ["?missing", "lost", "missing", "mixed up", "sold as set"]
     matches = cleaning.lost_found_matches(cleaning.clean_lines(raw)).collect()
-    assert [(m["lost_description"], m["found_description"]) for m in matches] == [("lost", "found")]
+    # 'missing' is in Germany, where nothing was found; 'Found' is not a found note.
+    assert sorted((m["lost_description"], m["found_description"]) for m in matches) == [
+        ("lost", "found"), ("mixed up", "found")]
 
 
 def test_sales_and_quarter_cut(spark):

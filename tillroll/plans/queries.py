@@ -1,8 +1,11 @@
 """Report queries over a dataset folder.
 
 Each function takes a session and a folder holding ``invoice_lines.parquet``
-(and, for the feed jobs, ``export_rows.parquet`` and
-``line_messages.parquet``) and returns the report as a lazy DataFrame.
+and returns the report as a lazy DataFrame.  It applies the operator of the
+same name in :mod:`tillroll.operators` to the stage that operator expects
+(raw, deduped, described, clean, sales or purchases, see
+:mod:`tillroll.plans.stages`); the operator's docstring says what the report
+computes and how it is planned.
 """
 
 from __future__ import annotations
