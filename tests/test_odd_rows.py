@@ -111,3 +111,31 @@ def test_empty_input(spark):
     assert cleaning.cleaning_audit(empty).collect()[0]["row_count"] == 0
     assert customers.average_retention(customers.cohort_retention(customers.purchase_lines(empty))).collect()[0][0] is None
     assert sales.monthly_sales(sales.sales_lines(empty)).count() == 0
+
+
+def test_purchase_gaps_against_brute_force(spark):
+    # Made-up purchase times: repeats, several a day, gaps across months,
+    # a customer seen once and a null date.
+    import random
+
+    rnd = random.Random(7)
+    base = dt.datetime(2010, 12, 1, 8, 0)
+    rows = []
+    for customer in range(12):
+        for _ in range(rnd.randint(1, 40)):
+            stamp = base + dt.timedelta(days=rnd.randint(0, 400) if customer % 3 else rnd.randint(0, 2), minutes=rnd.randint(0, 900))
+            rows.extend([(customer, stamp)] * rnd.randint(1, 3))
+    rows.append((99, None))
+    rows.append((100, base))
+    got = {r["customer_id"]: r for r in customers.customer_purchase_gaps(spark.createDataFrame(rows, "customer_id int, invoice_date timestamp_ntz")).collect()}
+    want = {}
+    for customer in {c for c, t in rows if t is not None}:
+        times = sorted({t for c, t in rows if c == customer and t is not None})
+        gaps = [(b - a).total_seconds() / 86400.0 for a, b in zip(times, times[1:])]
+        want[customer] = (len(times), times[0], times[-1], sum(gaps) / len(gaps) if gaps else None, max(gaps) if gaps else None)
+    assert set(got) == set(want)
+    for customer, (n, first, last, mean, longest) in want.items():
+        r = got[customer]
+        assert (r["purchase_times"], r["first_purchase"], r["last_purchase"]) == (n, first, last)
+        assert r["mean_gap_days"] == pytest.approx(mean) if mean is not None else r["mean_gap_days"] is None
+        assert r["longest_gap_days"] == pytest.approx(longest) if longest is not None else r["longest_gap_days"] is None

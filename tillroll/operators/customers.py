@@ -521,17 +521,32 @@ def customer_purchase_gaps(purchases: DataFrame) -> DataFrame:
     (null with fewer than two).
 
     The mean gap telescopes to (last - first) / (n - 1), so only the longest
-    gap needs a per-customer window, run over distinct timestamps rather
-    than lines.
+    gap needs consecutive timestamps.  It is found in two levels so that no
+    task holds one customer's whole history: gaps inside a calendar day come
+    from a window over (customer, day), gaps between days from the day's
+    first timestamp and the previous day's last, a window over one row per
+    (customer, day).
     """
-    stamps = purchases.filter(F.col("invoice_date").isNotNull()).select("customer_id", "invoice_date").distinct()
-    prev = F.lag("invoice_date").over(Window.partitionBy("customer_id").orderBy("invoice_date"))
-    gaps = stamps.withColumn("_gap", (epoch_seconds("invoice_date") - epoch_seconds(prev)) / 86400.0)
-    per_customer = gaps.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("purchase_times"),
-        F.min("invoice_date").alias("first_purchase"),
-        F.max("invoice_date").alias("last_purchase"),
-        F.max("_gap").alias("longest_gap_days"),
+    stamps = (
+        purchases.filter(F.col("invoice_date").isNotNull())
+        .select("customer_id", "invoice_date", F.to_date("invoice_date").alias("_day"))
+        .distinct()
+    )
+    prev_in_day = F.lag("invoice_date").over(Window.partitionBy("customer_id", "_day").orderBy("invoice_date"))
+    within = stamps.withColumn("_gap", epoch_seconds("invoice_date") - epoch_seconds(prev_in_day))
+    days = within.groupBy("customer_id", "_day").agg(
+        F.count(F.lit(1)).alias("_times"),
+        F.min("invoice_date").alias("_first"),
+        F.max("invoice_date").alias("_last"),
+        F.max("_gap").alias("_gap_in_day"),
+    )
+    prev_day_last = F.lag("_last").over(Window.partitionBy("customer_id").orderBy("_day"))
+    days = days.withColumn("_gap_to_day", epoch_seconds("_first") - epoch_seconds(prev_day_last))
+    per_customer = days.groupBy("customer_id").agg(
+        F.sum("_times").alias("purchase_times"),
+        F.min("_first").alias("first_purchase"),
+        F.max("_last").alias("last_purchase"),
+        (F.greatest(F.max("_gap_in_day"), F.max("_gap_to_day")) / 86400.0).alias("longest_gap_days"),
     )
     span = (epoch_seconds("last_purchase") - epoch_seconds("first_purchase")) / 86400.0
     return per_customer.select(
