@@ -594,3 +594,43 @@ c AS (SELECT customer_id, min(country) AS country, min(visit_month) AS first_mon
 a AS (SELECT DISTINCT customer_id, visit_month FROM purchases WHERE visit_month IS NOT NULL)
 SELECT c.country, c.first_month, (a.visit_month - c.first_month)::INTEGER AS month_offset, count(*) AS buyers
 FROM a JOIN c USING (customer_id) GROUP BY 1, 2, 3"""
+
+
+def customer_product_affinity(purchases: DataFrame) -> DataFrame:
+    """Per customer and product bought: invoices and lines with the product,
+    its share of the customer's lines, the last time it was bought and the
+    calendar months from then to the data's latest month (null for lines
+    without a date).  The input for reorder reminders.
+
+    The lines are aggregated map-side to one row per (customer, product);
+    the customer's total is a window over those rows, which number at most
+    the products in the catalogue per customer, however many lines a
+    customer has.
+    """
+    latest = purchases.agg(F.max("visit_month")).scalar()
+    pairs = purchases.groupBy("customer_id", "stock_code").agg(
+        F.countDistinct("invoice_no").alias("invoices"),
+        F.count(F.lit(1)).alias("lines"),
+        F.max("invoice_date").alias("last_bought"),
+        F.max("visit_month").alias("_last_month"),
+    )
+    customer_lines = F.sum("lines").over(Window.partitionBy("customer_id"))
+    return pairs.select(
+        "customer_id",
+        "stock_code",
+        "invoices",
+        "lines",
+        (F.col("lines") / customer_lines).alias("share_of_lines"),
+        "last_bought",
+        (latest - F.col("_last_month")).cast("int").alias("months_since_last_bought"),
+    )
+
+
+CUSTOMER_PRODUCT_AFFINITY_SQL = f"""
+WITH {SALES_CTE_SQL},
+t AS (SELECT customer_id, count(*) AS n FROM purchases GROUP BY customer_id)
+SELECT p.customer_id, p.stock_code, count(DISTINCT p.invoice_no) AS invoices, count(*) AS lines,
+       count(*) / min(t.n) AS share_of_lines, max(p.invoice_date) AS last_bought,
+       ((SELECT max(visit_month) FROM purchases) - max(p.visit_month))::INTEGER AS months_since_last_bought
+FROM purchases p JOIN t USING (customer_id)
+GROUP BY p.customer_id, p.stock_code"""

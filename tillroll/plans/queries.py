@@ -299,5 +299,9 @@ def country_cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.country_cohort_counts(stages(spark, data_dir).purchases)
 
 
+def customer_product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_product_affinity(stages(spark, data_dir).purchases)
+
+
 def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.price_change_events(stages(spark, data_dir).sales)
