@@ -43,7 +43,20 @@ def test_plan_shape(spark, name):
     for op in FORBIDDEN:
         assert op not in plan, f"{name} uses {op}"
     if name not in SMALL_GLOBAL_STEPS:
-        assert "SinglePartition" not in plan, f"{name} gathers rows into one partition"
+        assert not gathered_steps(plan), f"{name} gathers rows into one partition"
+
+
+def gathered_steps(plan: str) -> list[str]:
+    """Single-partition exchanges other than those of a global aggregate,
+    which receive one partial result per task rather than the rows."""
+    lines = plan.split("\n")
+    found = []
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            child = lines[i + 1] if i + 1 < len(lines) else ""
+            if not ("HashAggregate" in child and "partial_" in child and "keys=[]" in child):
+                found.append(line.strip())
+    return found
 
 
 def test_filters_reach_the_scan(spark):
