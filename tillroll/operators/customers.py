@@ -634,3 +634,25 @@ SELECT p.customer_id, p.stock_code, count(DISTINCT p.invoice_no) AS invoices, co
        ((SELECT max(visit_month) FROM purchases) - max(p.visit_month))::INTEGER AS months_since_last_bought
 FROM purchases p JOIN t USING (customer_id)
 GROUP BY p.customer_id, p.stock_code"""
+
+
+def product_repeat_rate(purchases: DataFrame) -> DataFrame:
+    """Per product: customers who bought it, those who bought it on two or
+    more invoices, and the repeat share, the products customers come back
+    for.  Counted per (customer, product) first, then per product, each step
+    combining map-side, so neither a hot customer nor a hot product lands
+    whole in one task."""
+    per_pair = purchases.groupBy("customer_id", "stock_code").agg(F.countDistinct("invoice_no").alias("_invoices"))
+    return (
+        per_pair.groupBy("stock_code")
+        .agg(F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("_invoices") >= 2).alias("repeat_buyers"))
+        .withColumn("repeat_rate", F.col("repeat_buyers") / F.col("buyers"))
+    )
+
+
+PRODUCT_REPEAT_RATE_SQL = f"""
+WITH {SALES_CTE_SQL},
+p AS (SELECT customer_id, stock_code, count(DISTINCT invoice_no) AS n FROM purchases GROUP BY 1, 2)
+SELECT stock_code, count(*) AS buyers, count(*) FILTER (WHERE n >= 2) AS repeat_buyers,
+       (count(*) FILTER (WHERE n >= 2))::DOUBLE / count(*) AS repeat_rate
+FROM p GROUP BY stock_code"""

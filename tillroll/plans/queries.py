@@ -303,5 +303,9 @@ def customer_product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_product_affinity(stages(spark, data_dir).purchases)
 
 
+def product_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.product_repeat_rate(stages(spark, data_dir).purchases)
+
+
 def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.price_change_events(stages(spark, data_dir).sales)
