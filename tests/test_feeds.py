@@ -99,12 +99,15 @@ def test_ingest_keeps_first_delivery_once(spark):
     assert_same_rows(again, want)
 
 
-def test_ingest_survives_restart_and_replay(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_keys", [0, 1_000_000])
+def test_ingest_survives_restart_and_replay(spark, tmp_path, monkeypatch, broadcast_keys):
     """Feed the deliveries in three micro-batches in offset order, delivering
     the second one twice as after a stop before its progress was saved: the
-    final table is the one-shot result."""
+    final table is the one-shot result, whether the batch's keys are
+    broadcast or shuffled against the stored ones."""
     from tillroll.streaming import feed
 
+    monkeypatch.setattr(feed, "BROADCAST_BATCH_KEYS", broadcast_keys)
     src = read_table(spark, dataset("sf0.01"), "line_messages")
     ordered = sorted(src.collect(), key=lambda r: r["msg_offset"])
     chunk = len(ordered) // 3 + 1

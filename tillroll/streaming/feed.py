@@ -2,8 +2,9 @@
 
 ``ingest`` reads the raw deliveries as a stream and appends each line once:
 per micro-batch it keeps the smallest-offset delivery of every key, drops
-keys already stored (by an anti-join on the stored keys, which also makes a
-replayed micro-batch a no-op), appends good lines to the line table and bad
+keys already stored (the stored keys met by a broadcast semi-join with the
+batch's keys, then an anti-join, which also makes a replayed micro-batch a
+no-op), appends good lines to the line table and bad
 payloads to the quarantine.  Progress lives in the query's checkpoint, so a
 stopped job restarts where it left off without loss or repeats.
 
@@ -41,6 +42,9 @@ QUARANTINE_SCHEMA = "msg_key string, msg_offset bigint, arrived_at timestamp, pa
 #: and the fewest cancelled lines that raise an alert.
 ALERT_RATE = 10
 ALERT_MIN_CANCELLED = 3
+#: Micro-batches with at most this many keys are broadcast (about 50 bytes
+#: a key) when checked against the stored keys.
+BROADCAST_BATCH_KEYS = 1_000_000
 #: An hourly window closes this long after it ends.
 WINDOW_GRACE = "2 hours"
 #: Lines arriving more than this many seconds after their invoice are late.
@@ -107,18 +111,31 @@ class LineIngest:
             return None
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
+    def stored_among(self, seen: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+        """The stored keys that occur in ``keys``.
+
+        A batch of at most ``BROADCAST_BATCH_KEYS`` keys is broadcast to a
+        semi-join, so the stored keys are only scanned, never shuffled; a
+        larger batch is matched by a shuffled join.
+        """
+        probe = F.broadcast(keys) if count <= BROADCAST_BATCH_KEYS else keys
+        return seen.join(probe, "msg_key", "left_semi")
+
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        first = first_deliveries(parse_messages(batch))
-        seen = self.seen_keys()
-        fresh = first if seen is None else first.join(seen, "msg_key", "left_anti")
-        fresh = fresh.persist()
+        first = first_deliveries(parse_messages(batch)).persist()
         try:
+            seen = self.seen_keys()
+            if seen is None:
+                fresh = first
+            else:
+                keys = first.select("msg_key")
+                fresh = first.join(self.stored_among(seen, keys, keys.count()), "msg_key", "left_anti")
             fresh.filter("good").select(*INGESTED_SCHEMA.fieldNames()).write.mode("append").parquet(self.lines)
             fresh.filter(~F.col("good")).select("msg_key", "msg_offset", "arrived_at", "payload").write.mode(
                 "append"
             ).parquet(self.quarantine)
         finally:
-            fresh.unpersist()
+            first.unpersist()
 
 
 def run_ingest(spark: SparkSession, data_dir: str) -> FeedPaths:
