@@ -60,7 +60,9 @@ def test_communities_equal_union_find(spark, pairs):
     assert got == want
 
 
-def test_pagerank_equals_power_iteration(spark, pairs):
+@pytest.mark.parametrize("broadcast_vertices", [0, 2_000_000])
+def test_pagerank_equals_power_iteration(spark, pairs, monkeypatch, broadcast_vertices):
+    monkeypatch.setattr(graph, "BROADCAST_VERTICES", broadcast_vertices)
     rows = pairs.collect()
     nodes = sorted({r[0] for r in rows} | {r[1] for r in rows})
     idx = {v: i for i, v in enumerate(nodes)}

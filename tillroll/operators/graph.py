@@ -27,6 +27,15 @@ def _vertex_side(df: DataFrame, vertices: int) -> DataFrame:
     return F.broadcast(df) if vertices <= BROADCAST_VERTICES else df
 
 
+def _ranks_to_edges(ranks: DataFrame, vertices: int, partitions: int) -> DataFrame:
+    """The rank table as the edge join needs it: broadcast when small, else
+    hash-partitioned on the vertex like the edges on their source, so each
+    step moves only the vertex table and never the edges."""
+    if vertices <= BROADCAST_VERTICES:
+        return F.broadcast(ranks)
+    return ranks.repartition(partitions, "v")
+
+
 def product_communities(pairs: DataFrame, max_iterations: int = 1000) -> DataFrame:
     """Connected components of the pair graph, each labelled by its smallest
     stock code, with the component's size.
@@ -76,13 +85,18 @@ def product_rank(
         )
     )
     out_weight = reliable_checkpoint(edges.groupBy("src").agg(F.sum("n").alias("_w")))
-    # Checkpointed for a short lineage, and cached because every step reads it.
     edges = reliable_checkpoint(
         edges.join(out_weight, "src").select("src", "dst", (F.col("n") / F.col("_w")).alias("share"))
-    ).persist()
+    )
     vertices = edges.select(F.col("src").alias("v")).union(edges.select(F.col("dst").alias("v"))).distinct()
     vertices = reliable_checkpoint(vertices)
     n = vertices.count()
+    # Cached because every step reads it; when the ranks are too many to
+    # broadcast, partitioned on the source once so the steps never move it.
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if n > BROADCAST_VERTICES:
+        edges = edges.repartition(partitions, "src")
+    edges = edges.persist()
     if n == 0:
         return vertices.select(
             F.col("v").alias("stock_code"), F.lit(None).cast("double").alias("rank"), F.lit(None).cast("int").alias("rank_order")
@@ -99,7 +113,7 @@ def product_rank(
     settled = ranks
     for i in range(1, max_iterations + 1):
         contrib = (
-            edges.join(_vertex_side(ranks, n), edges["src"] == ranks["v"])
+            edges.join(_ranks_to_edges(ranks, n, partitions), edges["src"] == ranks["v"])
             .groupBy(F.col("dst").alias("v"))
             .agg(F.sum(F.col("rank") * F.col("share")).alias("_in"))
         )
