@@ -37,7 +37,9 @@ def pairs(spark):
     return inventory.co_purchase_pairs(clean).cache()
 
 
-def test_communities_equal_union_find(spark, pairs):
+@pytest.mark.parametrize("broadcast_vertices", [0, 2_000_000])
+def test_communities_equal_union_find(spark, pairs, monkeypatch, broadcast_vertices):
+    monkeypatch.setattr(graph, "BROADCAST_VERTICES", broadcast_vertices)
     edges = [(r[0], r[1]) for r in pairs.collect()]
     parent = {}
 

@@ -27,13 +27,21 @@ def _vertex_side(df: DataFrame, vertices: int) -> DataFrame:
     return F.broadcast(df) if vertices <= BROADCAST_VERTICES else df
 
 
-def _ranks_to_edges(ranks: DataFrame, vertices: int, partitions: int) -> DataFrame:
-    """The rank table as the edge join needs it: broadcast when small, else
-    hash-partitioned on the vertex like the edges on their source, so each
-    step moves only the vertex table and never the edges."""
+def _to_edges(values: DataFrame, vertices: int, partitions: int) -> DataFrame:
+    """A per-vertex table as the edge join needs it: broadcast when small,
+    else hash-partitioned on the vertex like the edges on their source, so
+    each step moves only the vertex table and never the edges."""
     if vertices <= BROADCAST_VERTICES:
-        return F.broadcast(ranks)
-    return ranks.repartition(partitions, "v")
+        return F.broadcast(values)
+    return values.repartition(partitions, "v")
+
+
+def _cached_edges(edges: DataFrame, vertices: int, partitions: int) -> DataFrame:
+    """The edges cached for the steps; partitioned on the source once when
+    the vertex table is joined by shuffling."""
+    if vertices > BROADCAST_VERTICES:
+        edges = edges.repartition(partitions, "src")
+    return edges.persist()
 
 
 def product_communities(pairs: DataFrame, max_iterations: int = 1000) -> DataFrame:
@@ -49,8 +57,12 @@ def product_communities(pairs: DataFrame, max_iterations: int = 1000) -> DataFra
         edges.select(F.col("src").alias("v")).union(edges.select(F.col("dst").alias("v"))).distinct()
         .withColumn("label", F.col("v"))
     )
+    n = labels.count()
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = _cached_edges(edges, n, partitions)
     for _ in range(max_iterations):
-        offered = edges.join(labels, edges["src"] == labels["v"]).select(F.col("dst").alias("v"), "label")
+        side = _to_edges(labels, n, partitions)
+        offered = edges.join(side, edges["src"] == side["v"]).select(F.col("dst").alias("v"), "label")
         updated = labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label"))
         updated = reliable_checkpoint(updated)
         changed = updated.join(labels.withColumnRenamed("label", "_old"), "v").filter(
@@ -59,6 +71,7 @@ def product_communities(pairs: DataFrame, max_iterations: int = 1000) -> DataFra
         labels = updated
         if changed.isEmpty():
             break
+    edges.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
     return labels.join(sizes, "label").select(
         F.col("v").alias("stock_code"), F.col("label").alias("community"), "community_size"
@@ -91,12 +104,8 @@ def product_rank(
     vertices = edges.select(F.col("src").alias("v")).union(edges.select(F.col("dst").alias("v"))).distinct()
     vertices = reliable_checkpoint(vertices)
     n = vertices.count()
-    # Cached because every step reads it; when the ranks are too many to
-    # broadcast, partitioned on the source once so the steps never move it.
     partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if n > BROADCAST_VERTICES:
-        edges = edges.repartition(partitions, "src")
-    edges = edges.persist()
+    edges = _cached_edges(edges, n, partitions)
     if n == 0:
         return vertices.select(
             F.col("v").alias("stock_code"), F.lit(None).cast("double").alias("rank"), F.lit(None).cast("int").alias("rank_order")
@@ -113,7 +122,7 @@ def product_rank(
     settled = ranks
     for i in range(1, max_iterations + 1):
         contrib = (
-            edges.join(_ranks_to_edges(ranks, n, partitions), edges["src"] == ranks["v"])
+            edges.join(_to_edges(ranks, n, partitions), edges["src"] == ranks["v"])
             .groupBy(F.col("dst").alias("v"))
             .agg(F.sum(F.col("rank") * F.col("share")).alias("_in"))
         )
