@@ -4,13 +4,14 @@ A window with no partition key runs on one task.  Here rows are split into
 ordered ranges by sampling (``repartitionByRange``), numbered inside each
 range, and shifted by the number of rows in earlier ranges.  The range
 assignment is checkpointed to shared storage before it is read twice, so a
-lost executor cannot re-sample it differently.  Only one count per range
-reaches the driver, bounded by the number of ranges.
+lost executor cannot re-sample it differently.  The counts, one row per
+range, are summed up in range order and broadcast back to the rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tillroll.functions import integral_div
@@ -27,26 +28,28 @@ def global_row_number(
     ``order`` must be a total order (add a unique tie-breaker) for the
     numbering to be deterministic.
     """
-    return _number(df, order, name, num_ranges)[0]
+    return number_rows(df, order, name, num_ranges)[0]
 
 
-def _number(df: DataFrame, order: list[Column], name: str, num_ranges: int | None) -> tuple[DataFrame, int]:
+def number_rows(
+    df: DataFrame, order: list[Column], name: str, num_ranges: int | None = None
+) -> tuple[DataFrame, int]:
+    """As ``global_row_number``, with the number of rows beside the frame."""
     spark = df.sparkSession
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = reliable_checkpoint(ranged.withColumn("_rid", F.monotonically_increasing_id()))
     pid = F.shiftrightunsigned(F.col("_rid"), _POS_BITS)
     pos = F.col("_rid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
-    counts = sorted(
-        (r["_pid"], r["count"]) for r in tagged.groupBy(pid.alias("_pid")).count().collect()
+    # One row per range: small enough to number in one task.
+    ranges = tagged.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_rows"))
+    before = W.orderBy("_pid").rowsBetween(W.unboundedPreceding, -1)
+    offsets = reliable_checkpoint(
+        ranges.select("_pid", "_rows", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
     )
-    offsets: list[Column] = []
-    running = 0
-    for p, c in counts:
-        offsets += [F.lit(p), F.lit(running)]
-        running += c
-    offset = F.element_at(F.create_map(*offsets), pid) if offsets else F.lit(0)
-    return tagged.withColumn(name, (offset + pos + 1).cast("long")).drop("_rid"), running
+    total = offsets.agg(F.coalesce(F.sum("_rows"), F.lit(0))).first()[0]
+    placed = tagged.withColumn("_pid", pid).join(F.broadcast(offsets.drop("_rows")), "_pid")
+    return placed.withColumn(name, (F.col("_before") + pos + 1).cast("long")).drop("_rid", "_pid", "_before"), total
 
 
 def ntile_from_position(position: Column, total: Column | int, tiles: int) -> Column:
@@ -67,5 +70,5 @@ def ntile_from_position(position: Column, total: Column | int, tiles: int) -> Co
 
 def global_ntile(df: DataFrame, order: list[Column], tiles: int, name: str) -> DataFrame:
     """Add ``name`` = ``NTILE(tiles)`` over ``order`` (a total order)."""
-    numbered, total = _number(df, order, "_pos", None)
+    numbered, total = number_rows(df, order, "_pos")
     return numbered.withColumn(name, ntile_from_position(F.col("_pos"), total, tiles)).drop("_pos")

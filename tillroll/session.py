@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,20 +36,38 @@ def build_session(master: str | None = None, app_name: str = "tillroll") -> Spar
     )
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+def shared_root(spark: SparkSession) -> str:
+    """The folder every executor sees: ``spark.checkpoint.dir``.
 
-    When the session names none, a folder under the warehouse is registered,
-    so reliable checkpoints always land on shared storage.
+    It is the same in every application that names the same folder, so what
+    must outlive an application (streaming progress) belongs here.  Only a
+    local master may leave it unset; the warehouse then stands in for it.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    root = configured or _join(warehouse_root(spark), "_checkpoints")
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+    if configured:
+        return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return _join(warehouse_root(spark), "_checkpoints")
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """This application's folder for checkpoints, registered with Spark."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_root(spark))
+    return sc.getCheckpointDir()
+
+
+def written_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet to the shared folder and read back.
+
+    Like a checkpoint it cuts lineage and survives lost executors, but it is
+    compressed and later steps read only the columns they need.
+    """
+    path = _join(checkpoint_root(df.sparkSession), f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -67,7 +86,7 @@ def store_root(spark: SparkSession, data_dir: str) -> str:
 
 def stream_state_root(spark: SparkSession, data_dir: str) -> str:
     """Folder for streaming progress (offsets and state) of ``data_dir``'s jobs."""
-    return _join(checkpoint_root(spark), "streams", dataset_tag(data_dir))
+    return _join(shared_root(spark), "streams", dataset_tag(data_dir))
 
 
 def dataset_tag(data_dir: str) -> str:
