@@ -23,6 +23,8 @@ BITS = 18
 #: Rated documents that the model is fitted on at most, chosen by a hash of the id.
 RATED = 20_000
 STEPS = 150
+#: Chance of the highest grade from which a document is worth keeping.
+SELECTED = 0.5
 
 
 def features(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -54,11 +56,13 @@ class OrdinalModel:
     def fit(cls, rows: np.ndarray, places: np.ndarray, grades: np.ndarray, penalty: float = 1e-4) -> OrdinalModel:
         """By gradient steps (Adam) on the likelihood of the grades.
 
-        ``rows`` and ``places`` list the features of each document.
+        ``rows`` and ``places`` list the features of each document.  Without
+        two different grades there is nothing to learn, and every document
+        gets the highest grade.
         """
+        if len(np.unique(grades)) < 2:
+            return cls(np.zeros(1 << BITS, np.float32), np.array([-np.inf]))
         n_grades, n = int(grades.max()) + 1, len(grades)
-        if n_grades < 2:
-            raise ValueError("the rated documents need two grades at least")
         below = np.array([(grades < k).mean() for k in range(1, n_grades)]).clip(1e-3, 1 - 1e-3)
         start = np.log(below / (1 - below))
         # The thresholds are the first one and the logarithms of the gaps.
@@ -123,3 +127,16 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, id_col: str = "doc_id"
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     return texts.mapInArrow(graded, f"doc_id {kind}, expected_grade double, top_chance double")
+
+
+def keep_good(docs: DataFrame, model: OrdinalModel, least: float = SELECTED, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns, whose chance of the highest grade is
+    ``least`` or more."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, text_col):
+            chances = shared.value.at_least(block.column(text_col).cast(pa.binary()).to_pylist())
+            yield block.filter(pa.array(chances[:, -1] >= least))
+
+    return docs.mapInArrow(kept, docs.schema)
