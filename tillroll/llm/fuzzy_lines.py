@@ -45,8 +45,8 @@ def simhash(words: Column) -> Column:
     """Each bit is set if it is set in the hashes of more than half of the words.
 
     Eight sums count all bits: each adds up every eighth bit of the hashes, in
-    fields of eight bits, which hold the counts of 255 words.  ``lines`` with
-    more words than that are counted in fields of 16 bits.
+    fields of eight bits, which hold the counts of 127 words without touching
+    the sign.  Lines with more words are counted in fields of 16 bits.
     """
 
     def count(width: int) -> Column:
@@ -64,7 +64,7 @@ def simhash(words: Column) -> Column:
         ).bitwiseAND(F.lit((1 << width) - 1))
         return F.transform(F.sequence(F.lit(0), F.lit(63)), field)
 
-    counts = F.when(F.size(words) < 256, count(8)).otherwise(count(16))
+    counts = F.when(F.size(words) < 128, count(8)).otherwise(count(16))
     bits = F.transform(counts, lambda c, i: F.when(2 * c > F.size(words), F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")))
     return F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
 
