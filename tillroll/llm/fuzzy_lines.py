@@ -23,7 +23,8 @@ DIFFERENT_BITS = 3
 DIFFERENT_SHARE = 0.1
 #: A longer line is cut at a space into several.
 LONGEST = 2000
-_BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
+#: Blocks of the hash and bits in each; the last bit of the last one is always 0.
+BLOCKS, WIDTH = 5, 13
 
 
 def lines(text: Column) -> Column:
@@ -41,39 +42,29 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(letters, r"\p{N}", "0"))
 
 
-def simhash(words: Column) -> Column:
-    """Each bit is set if it is set in the hashes of more than half of the words.
+def sketches(contents: DataFrame) -> DataFrame:
+    """(node, b0 to b4) of ``contents`` (node, content): the SimHash in blocks.
 
-    Eight sums count all bits: each adds up every eighth bit of the hashes, in
-    fields of eight bits, which hold the counts of 127 words without touching
-    the sign.  Lines with more words are counted in fields of 16 bits.
+    Each bit is set if it is set in the hashes of more than half of the words.
+    One sum counts five bits, one of each block, in fields that hold the words
+    of the longest line.
     """
-
-    def count(width: int) -> Column:
-        mask = sum(1 << k for k in range(0, 64, width))
-        mask -= 1 << 64 if mask >> 63 else 0
-        hashes, total = F.transform(words, lambda w: F.xxhash64(w)), F.lit(0).cast("long")
-        sums = F.transform(
-            F.sequence(F.lit(0), F.lit(width - 1)),
-            lambda k: F.aggregate(
-                hashes, total, lambda s, h: s + F.call_function("shiftrightunsigned", h, k).bitwiseAND(F.lit(mask))
-            ),
-        )
-        field = lambda i: F.call_function(
-            "shiftrightunsigned", F.element_at(sums, (i % width + 1).cast("int")), (i - i % width).cast("int")
-        ).bitwiseAND(F.lit((1 << width) - 1))
-        return F.transform(F.sequence(F.lit(0), F.lit(63)), field)
-
-    counts = F.when(F.size(words) < 128, count(8)).otherwise(count(16))
-    bits = F.transform(counts, lambda c, i: F.when(2 * c > F.size(words), F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")))
-    return F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
+    words = contents.select("node", F.explode(F.split("content", " ")).alias("word"))
+    words = words.select("node", F.xxhash64("word").alias("hash"))
+    every_block = F.lit(sum(1 << WIDTH * j for j in range(BLOCKS)))
+    sums = words.groupBy("node").agg(
+        F.count(F.lit(1)).alias("words"),
+        *[F.sum(F.shiftrightunsigned("hash", k).bitwiseAND(every_block)).alias(f"s{k}") for k in range(WIDTH)],
+    )
+    count = lambda j, k: F.shiftrightunsigned(f"s{k}", WIDTH * j).bitwiseAND(F.lit((1 << WIDTH) - 1))
+    block = lambda j: sum((F.when(2 * count(j, k) > F.col("words"), 1 << k).otherwise(0) for k in range(WIDTH)), F.lit(0))
+    return sums.select("node", *[block(j).alias(f"b{j}") for j in range(BLOCKS)])
 
 
-def _keys(sketch: Column) -> Column:
-    """Hashes of every two blocks of the sketch."""
-    block = lambda at, width: F.shiftrightunsigned(sketch, at).bitwiseAND(F.lit((1 << width) - 1))
-    pairs = enumerate(combinations(_BLOCKS, 2))
-    return F.array(*[F.lit(i) + 16 * (block(*a) + (block(*b) * (1 << 13))) for i, (a, b) in pairs])
+def _keys() -> Column:
+    """One number for every two blocks of the sketch."""
+    pairs = enumerate(combinations(range(BLOCKS), 2))
+    return F.array(*[(F.lit(i) * (1 << WIDTH) + F.col(f"b{a}")) * (1 << WIDTH) + F.col(f"b{b}") for i, (a, b) in pairs])
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -88,29 +79,23 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     each = texts.select("doc_id", F.posexplode(lines(F.col("text"))).alias("line", "content"))
     each = each.select("doc_id", "line", normalised(F.col("content")).alias("content")).filter("content <> ''")
     each = each.withColumn("node", F.xxhash64("content"))
-    table = written_table(
-        each.select("doc_id", "line", "node", F.length("content").alias("n"), simhash(F.split("content", " ")).alias("sketch")),
-        "lines",
-    )
+    table = written_table(each.select("doc_id", "line", "node"), "lines")
+    contents = written_table(each.select("node", "content").distinct(), "distinct-lines")
     nodes = written_table(
-        table.groupBy("node").agg(F.max("n").alias("n"), F.max("sketch").alias("sketch")), "distinct-lines"
-    )
-    keys = nodes.select(F.explode(_keys(F.col("sketch"))).alias("key"), "node", "n")
-    meeting = keys.withColumn("holders", F.count(F.lit(1)).over(W.partitionBy("key"))).filter("holders > 1")
-    postings = written_table(meeting.drop("holders"), "postings")
-    asked = postings.select("node").distinct().join(nodes.select("node", "sketch"), "node")
-    contents = written_table(
-        each.select("node", "content").join(asked, "node").groupBy("node").agg(
-            F.first("content").alias("content"), F.first("sketch").alias("sketch")
-        ),
-        "line-contents",
+        sketches(contents).join(contents.select("node", F.length("content").alias("n")), "node"), "line-sketches"
     )
+    keys = nodes.select(F.explode(_keys()).alias("key"), "node", "n")
+    meeting = keys.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1").select("key")
+    postings = written_table(keys.join(meeting, "key"), "postings")
+    compared = nodes.join(postings.select("node").distinct(), "node").drop("n").join(contents, "node")
+    compared = written_table(compared, "compared-lines")
 
     def similar(pairs: DataFrame) -> DataFrame:
-        x, y = (contents.select(F.col("node").alias(c), F.struct("content", "sketch").alias(n)) for c, n in (("a", "x"), ("b", "y")))
-        near = pairs.join(x, "a").join(y, "b").filter(
-            F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch"))) <= DIFFERENT_BITS
+        x, y = (
+            compared.select(F.col("node").alias(c), F.struct(*compared.columns).alias(n)) for c, n in (("a", "x"), ("b", "y"))
         )
+        bits = sum((F.bit_count(F.col(f"x.b{j}").bitwiseXOR(F.col(f"y.b{j}"))) for j in range(BLOCKS)), F.lit(0))
+        near = pairs.join(x, "a").join(y, "b").filter(bits <= DIFFERENT_BITS)
         allowed = F.floor(F.greatest(F.length("x.content"), F.length("y.content")) * DIFFERENT_SHARE).cast("int")
         return near.filter(F.call_function("levenshtein", F.col("x.content"), F.col("y.content"), allowed) >= 0).select("a", "b")
 
