@@ -9,6 +9,7 @@ lines the first occurrence stays.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -38,33 +39,40 @@ def lines(text: Column) -> Column:
 
 
 def normalised(line: Column) -> Column:
-    letters = F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " ")
-    return F.trim(F.regexp_replace(letters, r"\p{N}", "0"))
+    """Lower case, one space for punctuation and white space, 0 for each digit.
+
+    Punctuation is that of Latin-1; a line of nothing else is empty.
+    """
+    marks = r"\x00-\x1f!-/:-@\[-`{-\xbf"
+    words = F.regexp_replace(F.lower(line), rf" *[{marks}][ {marks}]*|  +", " ")
+    return F.trim(F.regexp_replace(words, "[1-9]", "0"))
 
 
-def sketches(contents: DataFrame) -> DataFrame:
-    """(node, b0 to b4) of ``contents`` (node, content): the SimHash in blocks.
+def _sketched(each: DataFrame) -> DataFrame:
+    """``each`` (lines with their content) with the SimHash of the content in its place.
 
-    Each bit is set if it is set in the hashes of more than half of the words.
+    A bit is set if it is set in the hashes of more than half of the words.
     One sum counts five bits, one of each block, in fields that hold the words
     of the longest line.
     """
-    words = contents.select("node", F.explode(F.split("content", " ")).alias("word"))
-    words = words.select("node", F.xxhash64("word").alias("hash"))
+    line = [c for c in each.columns if c != "content"]
+    hashes = each.select(*line, F.explode(F.split("content", " ")).alias("word")).select(*line, F.xxhash64("word").alias("hash"))
     every_block = F.lit(sum(1 << WIDTH * j for j in range(BLOCKS)))
-    sums = words.groupBy("node").agg(
-        F.count(F.lit(1)).alias("words"),
-        *[F.sum(F.shiftrightunsigned("hash", k).bitwiseAND(every_block)).alias(f"s{k}") for k in range(WIDTH)],
+    sums = hashes.groupBy(*line).agg(
+        F.count(F.lit(1)).alias("_words"),
+        *[F.sum(F.shiftrightunsigned("hash", k).bitwiseAND(every_block)).alias(f"_s{k}") for k in range(WIDTH)],
     )
-    count = lambda j, k: F.shiftrightunsigned(f"s{k}", WIDTH * j).bitwiseAND(F.lit((1 << WIDTH) - 1))
-    block = lambda j: sum((F.when(2 * count(j, k) > F.col("words"), 1 << k).otherwise(0) for k in range(WIDTH)), F.lit(0))
-    return sums.select("node", *[block(j).alias(f"b{j}") for j in range(BLOCKS)])
+    count = lambda j, k: F.shiftrightunsigned(f"_s{k}", WIDTH * j).bitwiseAND(F.lit((1 << WIDTH) - 1))
+    block = lambda j: sum((F.when(2 * count(j, k) > F.col("_words"), 1 << k).otherwise(0) for k in range(WIDTH)), F.lit(0))
+    sketch = reduce(Column.bitwiseOR, [F.shiftleft(block(j).cast("long"), WIDTH * j) for j in range(BLOCKS)])
+    return sums.select(*line, sketch.alias("sketch"))
 
 
-def _keys() -> Column:
+def _keys(sketch: Column) -> Column:
     """One number for every two blocks of the sketch."""
+    block = lambda j: F.shiftrightunsigned(sketch, WIDTH * j).bitwiseAND(F.lit((1 << WIDTH) - 1))
     pairs = enumerate(combinations(range(BLOCKS), 2))
-    return F.array(*[(F.lit(i) * (1 << WIDTH) + F.col(f"b{a}")) * (1 << WIDTH) + F.col(f"b{b}") for i, (a, b) in pairs])
+    return F.array(*[(i * (1 << WIDTH) + block(a)) * (1 << WIDTH) + block(b) for i, (a, b) in pairs])
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -76,30 +84,36 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines.  Lines equal after normalising are told by a 64-bit hash.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    each = texts.select("doc_id", F.posexplode(lines(F.col("text"))).alias("line", "content"))
-    each = each.select("doc_id", "line", normalised(F.col("content")).alias("content")).filter("content <> ''")
-    each = each.withColumn("node", F.xxhash64("content"))
-    table = written_table(each.select("doc_id", "line", "node"), "lines")
-    contents = written_table(each.select("node", "content").distinct(), "distinct-lines")
-    nodes = written_table(
-        sketches(contents).join(contents.select("node", F.length("content").alias("n")), "node"), "line-sketches"
+    # Rows may repeat an id, so each gets a number of its own.
+    each = texts.withColumn("row", F.monotonically_increasing_id())
+    each = each.select("row", "doc_id", F.posexplode(lines(F.col("text"))).alias("line", "content"))
+    each = each.withColumn("content", normalised(F.col("content"))).filter("content <> ''")
+    each = each.withColumns({"node": F.xxhash64("content"), "length": F.length("content")})
+    table = written_table(_sketched(each).drop("row"), "lines")
+    nodes = table.groupBy("node").agg(F.max("length").alias("length"), F.max("sketch").alias("sketch"))
+    keys = written_table(nodes, "distinct-lines").select(
+        F.explode(_keys(F.col("sketch"))).alias("key"), "node", F.struct("length", "sketch").alias("n")
     )
-    keys = nodes.select(F.explode(_keys()).alias("key"), "node", "n")
-    meeting = keys.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1").select("key")
-    postings = written_table(keys.join(meeting, "key"), "postings")
-    compared = nodes.join(postings.select("node").distinct(), "node").drop("n").join(contents, "node")
-    compared = written_table(compared, "compared-lines")
+    # Where only two lines meet, the bits in which they differ are known at once.
+    meeting = keys.groupBy("key").agg(
+        F.count(F.lit(1)).alias("holders"), F.bit_and("n.sketch").alias("all"), F.bit_or("n.sketch").alias("any")
+    )
+    meeting = meeting.filter(f"holders > 2 or holders = 2 and bit_count(all ^ any) <= {DIFFERENT_BITS}")
+    postings = written_table(keys.join(meeting.select("key"), "key"), "postings")
+    asked = written_table(postings.select("node").distinct(), "compared")
+    contents = written_table(each.select("node", "content").join(asked, "node").distinct(), "line-contents")
 
     def similar(pairs: DataFrame) -> DataFrame:
-        x, y = (
-            compared.select(F.col("node").alias(c), F.struct(*compared.columns).alias(n)) for c, n in (("a", "x"), ("b", "y"))
-        )
-        bits = sum((F.bit_count(F.col(f"x.b{j}").bitwiseXOR(F.col(f"y.b{j}"))) for j in range(BLOCKS)), F.lit(0))
-        near = pairs.join(x, "a").join(y, "b").filter(bits <= DIFFERENT_BITS)
-        allowed = F.floor(F.greatest(F.length("x.content"), F.length("y.content")) * DIFFERENT_SHARE).cast("int")
-        return near.filter(F.call_function("levenshtein", F.col("x.content"), F.col("y.content"), allowed) >= 0).select("a", "b")
-
-    comparable = f"least(n, m) >= {1 - DIFFERENT_SHARE} * greatest(n, m)"
+        x = contents.select(F.col("node").alias("a"), F.col("content").alias("x"))
+        y = contents.select(F.col("node").alias("b"), F.col("content").alias("y"))
+        allowed = F.floor(F.greatest(F.length("x"), F.length("y")) * DIFFERENT_SHARE).cast("int")
+        edits = F.call_function("levenshtein", F.col("x"), F.col("y"), allowed)
+        return written_table(pairs, "pairs").join(x, "a").join(y, "b").filter(edits >= 0).select("a", "b")
+
+    comparable = (
+        f"least(n.length, m.length) >= {1 - DIFFERENT_SHARE} * greatest(n.length, m.length)"
+        f" and bit_count(n.sketch ^ m.sketch) <= {DIFFERENT_BITS}"
+    )
     groups = written_table(linked_groups(postings, similar, comparable), "line-groups")
     placed = table.select("doc_id", "line", "node").join(groups, "node", "left")
     placed = written_table(placed.select("doc_id", "line", F.coalesce("component", "node").alias("group")), "placed-lines")

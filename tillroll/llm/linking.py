@@ -57,9 +57,10 @@ def linked_groups(
 ) -> DataFrame:
     """(node, component) for every node that is similar to another.
 
-    ``postings`` (key, node, n) lists the keys of each node and its size;
-    ``similar`` keeps the pairs (a, b) that are; ``comparable`` is a condition
-    on two sizes n and m that similar nodes always meet.
+    ``postings`` (key, node, n) lists the keys of each node and what is known
+    of it, such as its size; ``similar`` keeps the pairs (a, b) that are;
+    ``comparable`` is a condition on what is known of two nodes, n and m, that
+    similar ones always meet.
     """
     open_postings, links = postings.withColumn("label", F.col("node")), None
     for turn in range(turns):
