@@ -5,12 +5,15 @@ Two similar sets differ in few shingles, so under any order of all shingles
 their first ones cannot all differ.  Candidates have to pass this test under
 two orders:
 
-1. By hash.  The first third of a set must share more than a sixteenth of the
-   set's size with others.  A set whose first shingles occur nowhere else is
-   done with after one pass.
+1. By hash, but the shingles of passages that very many documents share come
+   last.  The first third of a set must share more than a twelfth of the set's
+   size with others.  A set whose first shingles occur nowhere else is done
+   with after one pass.
 2. By how many sets hold the shingle, among those first ones.  The most
-   frequent (a sixteenth of the set's size) are left out, so a passage that
-   many documents share brings no candidates by itself.
+   frequent (a sixteenth of the set's size) are left out.
+
+A passage that many documents share brings no candidates by itself unless it is
+most of their text.
 
 Sets that meet in a remaining shingle are candidates and are compared whole.
 """
@@ -33,6 +36,9 @@ from tillroll.session import written_table
 SHINGLE = 5
 #: Sets link when 100 * shared >= SIMILAR * union.
 SIMILAR = 75
+#: Shingles put last in the first order: at most so many, met so often at least
+#: among so many shingles of documents seen together.
+FREQUENT, OFTEN, TOGETHER = 250_000, 4, 4_000_000
 #: Sizes that allow it.
 _COMPARABLE = "4 * least(n, m) >= 3 * greatest(n, m)"
 
@@ -60,12 +66,55 @@ def shingle_sets(texts: list[bytes | None], size: int = SHINGLE) -> list[np.ndar
     return out
 
 
-def _first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _often_met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles that many of the documents seen together hold."""
+    held, size = [], 0
+
+    def counted() -> pa.RecordBatch:
+        found, times = np.unique(np.concatenate(held), return_counts=True)
+        often = times >= OFTEN
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found[often].view(np.int64)), pa.array(times[often], pa.int64())], ["shingle", "times"]
+        )
+
+    for block in blocks(batches, "text"):
+        for s in shingle_sets(block.column("text").cast(pa.binary()).to_pylist()):
+            held.append(s)
+            size += len(s)
+        if size >= TOGETHER:
+            yield counted()
+            held, size = [], 0
+    if held:
+        yield counted()
+
+
+def frequent_shingles(texts: DataFrame, most: int = FREQUENT) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles of all texts in ascending order, and their counts.
+
+    Only the order of comparing depends on them, never the result.
+    """
+    counts = texts.select("text").mapInArrow(_often_met, "shingle long, times long").groupBy("shingle")
+    table = counts.agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "shingle").limit(most).toArrow()
+    found, times = (table.column(c).to_numpy() for c in ("shingle", "times"))
+    order = np.argsort(found.view(np.uint64))
+    return found.view(np.uint64)[order], times[order]
+
+
+def _first(shingles: np.ndarray, many: int, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The first ``many`` of the ascending ``shingles``, frequent ones last."""
+    found, times = frequent
+    if not len(found):
+        return shingles[:many]
+    at = np.minimum(np.searchsorted(found, shingles), len(found) - 1)
+    return shingles[np.argsort(np.where(found[at] == shingles, times[at], 0), kind="stable")[:many]]
+
+
+def _first_pass(batches: Iterator[pa.RecordBatch], frequent: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, "text"):
         sets = shingle_sets(block.column("text").cast(pa.binary()).to_pylist())
         sizes = [len(s) for s in sets]
         # At least three quarters of a set are shared; see the module's text.
-        first = [s[: n - -(-3 * n // 4) + n // 12 + 1].view(np.int64) for s, n in zip(sets, sizes)]
+        first = [_first(s, n - -(-3 * n // 4) + n // 12 + 1, frequent).view(np.int64) for s, n in zip(sets, sizes)]
         keys = [mix(mix(s).sum(keepdims=True) + np.uint64(n)).view(np.int64)[0] if n else None for s, n in zip(sets, sizes)]
         lists = pa.ListArray.from_arrays(
             pa.array(np.cumsum([0, *map(len, first)]), pa.int32()), pa.array(np.concatenate([np.empty(0, np.int64), *first]))
@@ -116,7 +165,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     kind = dict(docs.dtypes)[id_col]
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    table = texts.mapInArrow(_first_pass, f"doc_id {kind}, n_shingles long, node long, first array<long>")
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(texts))
+    table = texts.mapInArrow(lambda batches: _first_pass(batches, frequent.value), f"doc_id {kind}, n_shingles long, node long, first array<long>")
     table = written_table(table, "first-shingles")
     # Equal sets are one node, spoken for by one document.
     nodes = written_table(
