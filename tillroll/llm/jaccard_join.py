@@ -12,6 +12,9 @@ two orders:
 2. By how many sets hold the shingle, among those first ones.  The most
    frequent (a sixteenth of the set's size) are left out.
 
+The sizes of two sets say how many shingles either may have for itself, so the
+one in which they meet must stand early enough in the first order of both.
+
 A passage that many documents share brings no candidates by itself unless it is
 most of their text.
 
@@ -39,8 +42,14 @@ SIMILAR = 75
 #: Shingles put last in the first order: at most so many, met so often at least
 #: among so many shingles of documents seen together.
 FREQUENT, OFTEN, TOGETHER = 250_000, 4, 4_000_000
-#: Sizes that allow it.
-_COMPARABLE = "4 * least(n, m) >= 3 * greatest(n, m)"
+#: Sizes (n, m) and places in the first order of a shared shingle that allow it:
+#: similar sets share 3 of 7 of all their shingles, and more than a twelfth of
+#: the smaller size among as many first ones as may differ and that twelfth.
+_SPARE = "- (3 * (n.size + m.size) + 6) div 7 + least(n.size, m.size) div 12 + 1"
+_COMPARABLE = (
+    "4 * least(n.size, m.size) >= 3 * greatest(n.size, m.size)"
+    f" and n.place <= n.size {_SPARE} and m.place <= m.size {_SPARE}"
+)
 
 
 def shingle_sets(texts: list[bytes | None], size: int = SHINGLE) -> list[np.ndarray]:
@@ -176,13 +185,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = (
         table.select("doc_id", "node", F.col("n_shingles").alias("n"), "first")
         .join(nodes, ["doc_id", "node"], "left_semi")
-        .select("node", "n", F.explode("first").alias("shingle"))
+        .select("node", "n", F.posexplode("first").alias("at", "shingle"))
         .withColumn("holders", F.count(F.lit(1)).over(by_shingle))
         .filter("holders > 1")
     )
     frequent_first = W.partitionBy("node").orderBy(F.desc("holders"), "shingle")
     postings = written_table(
-        shared.withColumn("place", F.row_number().over(frequent_first)).filter("place > n div 16").select(F.col("shingle").alias("key"), "node", "n"),
+        shared.withColumn("place", F.row_number().over(frequent_first)).filter("place > n div 16").select(
+            F.col("shingle").alias("key"), "node", F.struct(F.col("n").alias("size"), (F.col("at") + 1).alias("place")).alias("n")
+        ),
         "postings",
     )
     asked = nodes.join(postings.select("node").distinct(), "node")

@@ -1,8 +1,9 @@
 """Finding all groups of similar things from the keys they share, without
 comparing all that share a key.
 
-Each thing is first compared with one that it shares most keys with.  That
-joins large groups by about as many comparisons as they have members.  Then
+Each thing is first compared with one that it shares most keys with, several
+times over while that finds links.  That joins large groups by about as many
+comparisons as they have members.  Then
 only things of different groups that still share a key are compared, all of
 them, so no group is missed.
 """
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.components import components
 from tillroll.session import written_table
 
-TURNS = 2
+#: Turns of comparing each thing with one other before all pairs left are compared.
+TURNS = 3
 
 
 def _grouped(postings: DataFrame, links: DataFrame) -> DataFrame:
@@ -65,6 +67,8 @@ def linked_groups(
     open_postings, links = postings.withColumn("label", F.col("node")), None
     for turn in range(turns):
         found = written_table(similar(_best_partners(open_postings, turn, comparable)), "links")
+        if links is not None and found.isEmpty():
+            break
         links = found if links is None else links.union(found)
         open_postings = _grouped(postings, links)
     return components(links.union(written_table(similar(_all_partners(open_postings, comparable)), "links")))
