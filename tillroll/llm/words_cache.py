@@ -17,6 +17,10 @@ LONGEST = 64
 #: Characters that Python and the tokenizers don't both see as white space.
 _UNLIKE = "\x1c\x1d\x1e\x1f"
 _WITH_SPACE = re.compile(r"\s*\S+|\s+")
+#: A space that isn't simply the one before a word.
+_OTHER_SPACE = re.compile(r" (?:\s|\Z)")
+#: Begins a word that has no single space before it.
+_MARK = "\x1c"
 
 
 def plain_words(text: str) -> list[str]:
@@ -32,8 +36,19 @@ def lower_words(text: str) -> list[str]:
 
 
 def spaced_words(text: str) -> list[str]:
-    """The words, each with the white space before it; joined they are the text."""
-    return _WITH_SPACE.findall(text)
+    """The words with the white space before them; ``restored`` and joined they
+    are the text.  The space before most words is left out."""
+    if not text:
+        return []
+    if _OTHER_SPACE.search(text):
+        return [w[1:] if w[0] == " " else _MARK + w for w in _WITH_SPACE.findall(text)]
+    words = text.split(" ")
+    words[0] = _MARK + words[0]
+    return words
+
+
+def restored(word: str) -> str:
+    return word[1:] if word.startswith(_MARK) else " " + word
 
 
 class WordTable:
@@ -45,7 +60,9 @@ class WordTable:
     """
 
     def __init__(self, look_up, split, specials: list[str]):
-        self.look_up, self.split = look_up, split
+        self.look_up, self.split, self.whole = look_up, split, ""
+        if split is spaced_words:
+            self.look_up, self.whole = lambda words: look_up(list(map(restored, words))), _MARK
         self.unlike = [*specials, *_UNLIKE]
         self.known: dict = {}
         self.long: list[str] = []
@@ -57,7 +74,7 @@ class WordTable:
             del known[word]
         if len(known) > REMEMBERED:
             known.clear()
-        parts = [[t] if any(x in t for x in self.unlike) else self.split(t) for t in texts]
+        parts = [[self.whole + t] if any(x in t for x in self.unlike) else self.split(t) for t in texts]
         new = list(set(chain.from_iterable(parts)).difference(known))
         known.update(zip(new, self.look_up(new)))
         self.long = [w for w in new if len(w) > LONGEST]
