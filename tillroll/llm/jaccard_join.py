@@ -41,7 +41,7 @@ SHINGLE = 5
 SIMILAR = 75
 #: Shingles put last in the first order: at most so many, met so often at least
 #: among so many shingles of documents seen together.
-FREQUENT, OFTEN, TOGETHER = 250_000, 4, 4_000_000
+FREQUENT, OFTEN, TOGETHER = 250_000, 4, 2_000_000
 #: Sizes (n, m) and places in the first order of a shared shingle that allow it:
 #: similar sets share 3 of 7 of all their shingles, and more than a twelfth of
 #: the smaller size among as many first ones as may differ and that twelfth.

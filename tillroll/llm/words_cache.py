@@ -11,7 +11,7 @@ import re
 from itertools import chain
 
 #: Words remembered in each Python worker, and the length of the longest of them.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 LONGEST = 64
 
 #: Characters that Python and the tokenizers don't both see as white space.
