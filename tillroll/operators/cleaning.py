@@ -176,8 +176,8 @@ SELECT * FROM (
 
 #: Formats of the data dictionary: invoice numbers are six digits, optionally
 #: after a ``C``; stock codes five digits; customer numbers five digits.
-INVOICE_NO_FORMAT = r"^C?[0-9]{6}$"
-STOCK_CODE_FORMAT = r"^[0-9]{5}$"
+INVOICE_NO_FORMAT = r"^C?[0-9]{6}\z"
+STOCK_CODE_FORMAT = r"^[0-9]{5}\z"
 CUSTOMER_ID_RANGE = (10000, 99999)
 
 

@@ -44,7 +44,7 @@ def _cached_edges(edges: DataFrame, vertices: int, partitions: int) -> DataFrame
     return edges.persist()
 
 
-def product_communities(pairs: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def product_communities(pairs: DataFrame) -> DataFrame:
     """Connected components of the pair graph, each labelled by its smallest
     stock code, with the component's size.
 
@@ -60,7 +60,7 @@ def product_communities(pairs: DataFrame, max_iterations: int = 1000) -> DataFra
     n = labels.count()
     partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     edges = _cached_edges(edges, n, partitions)
-    for _ in range(max_iterations):
+    while True:
         side = _to_edges(labels, n, partitions)
         offered = edges.join(side, edges["src"] == side["v"]).select(F.col("dst").alias("v"), "label")
         updated = labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label"))
@@ -141,6 +141,8 @@ def product_rank(
             _log_progress(i, delta)
             if delta is not None and delta < tolerance:
                 break
+    else:
+        raise RuntimeError(f"the ranks still change after {max_iterations} steps")
     from tillroll.operators.ranking import global_row_number
 
     ordered = global_row_number(ranks, [F.col("rank").desc(), F.col("v").asc()], name="rank_order")

@@ -56,7 +56,8 @@ def write_csv(df: DataFrame, path: str) -> None:
     """
     out = df.select(
         [
-            F.date_format(F.col(f.name), "yyyy-MM-dd HH:mm:ss").alias(f.name)
+            # As text, so that no time is moved through the session's zone.
+            F.col(f.name).cast("string").alias(f.name)
             if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType))
             else F.col(f.name)
             for f in df.schema.fields

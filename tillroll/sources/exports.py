@@ -19,12 +19,12 @@ _FIELD = r'("(?:[^"]|"")*"|[^,"][^,]*|)'
 #: A line of exactly eight fields, each captured.
 EIGHT_FIELDS = "^" + ",".join([_FIELD] * 8) + "$"
 
-INVOICE_NO_PATTERN = r"^C?[0-9]{6,}$"
-QUANTITY_PATTERN = r"^-?[0-9]+$"
+INVOICE_NO_PATTERN = r"^C?[0-9]{6,}\z"
+QUANTITY_PATTERN = r"^-?[0-9]+\z"
 #: Export times are written M/D/YYYY H:MM.
-DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
-PRICE_PATTERN = r"^-?([0-9]+(\.[0-9]{0,3})?|\.[0-9]{1,3})$"
-CUSTOMER_PATTERN = r"^([0-9]+)(\.0)?$"
+DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
+PRICE_PATTERN = r"^-?([0-9]+(\.[0-9]{0,3})?|\.[0-9]{1,3})\z"
+CUSTOMER_PATTERN = r"^([0-9]+)(\.0)?\z"
 
 #: Line kinds of an export file.
 HEADER, EMPTY, GOOD, BAD = "header", "empty", "good", "bad"

@@ -25,9 +25,9 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
-MESSAGE_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-QUANTITY_PATTERN = r"^-?[0-9]+$"
-PRICE_PATTERN = r"^-?([0-9]+(\.[0-9]{0,3})?|\.[0-9]{1,3})$"
+MESSAGE_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+QUANTITY_PATTERN = r"^-?[0-9]+\z"
+PRICE_PATTERN = r"^-?([0-9]+(\.[0-9]{0,3})?|\.[0-9]{1,3})\z"
 INTEGRAL_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
@@ -46,7 +46,11 @@ def _present(v: Column, field: str) -> Column:
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add ``good`` and the eight typed line columns (null unless good)."""
-    v = F.try_parse_json("payload")
+    # The parser ignores what follows a value.  In a list the payload must be
+    # followed by the next entry.
+    pair = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(",0]")))
+    followed = F.try_variant_get(pair, "$[1]", "string") == "0"
+    v = F.when(followed, F.try_variant_get(pair, "$[0]", "variant"))
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
     qty_type = _type_of(v, "quantity")
@@ -71,7 +75,10 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     cust_type = _type_of(v, "customer_id")
     cust = F.try_variant_get(v, "$.customer_id", "bigint")
-    cust_ok = ~_present(v, "customer_id") | (cust_type.isin(INTEGRAL_TYPES) & cust.isNotNull())
+    cust_ok = ~_present(v, "customer_id") | (
+        (cust_type.isin(INTEGRAL_TYPES) | cust_type.startswith("DECIMAL") | (cust_type == "DOUBLE"))
+        & (F.try_variant_get(v, "$.customer_id", "double") == cust)
+    )
 
     good = F.coalesce(is_object & qty_ok & date_ok & price_ok & cust_ok, F.lit(False))
     values = {

@@ -74,12 +74,12 @@ class FeedPaths:
 
 
 def message_stream(spark: SparkSession, data_dir: str, table: str = "line_messages") -> DataFrame:
-    """The message table of ``data_dir`` read as a stream of files."""
+    """The message table of ``data_dir`` read as a stream of files; it may
+    be one file or a folder of part files."""
     return (
         spark.readStream.schema(MESSAGE_SCHEMA)
-        .option("pathGlobFilter", f"{table}*.parquet")
         .option("maxFilesPerTrigger", 1)
-        .parquet(data_dir)
+        .parquet(f"{data_dir.rstrip('/')}/{table}*.parquet")
     )
 
 
