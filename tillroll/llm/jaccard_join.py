@@ -65,7 +65,7 @@ def shingle_sets(texts: list[bytes | None], size: int = SHINGLE) -> list[np.ndar
     whole = np.zeros(len(short), np.uint64)
     for k in range(size):
         term = mix(words.hashes + np.uint64(k + 1))
-        sums[: len(sums) - k] += term[k:]
+        sums[: max(len(sums) - k, 0)] += term[k:]
         longer = counts[short] > k
         whole[longer] += term[(ends - counts)[short[longer]] + k]
     hashes = mix(sums)
@@ -144,10 +144,10 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        x, y = (batch.column(c).to_pylist() for c in ("x", "y"))
         keep = []
-        for s, t in zip(x, y):
-            both = np.concatenate([np.frombuffer(s, np.uint64), np.frombuffer(t, np.uint64)])
+        # The sets are read where they lie; a batch of long ones is large.
+        for s, t in zip(batch.column("x"), batch.column("y")):
+            both = np.concatenate([np.frombuffer(v.as_buffer(), np.uint64) for v in (s, t)])
             both.sort()
             shared = int((both[1:] == both[:-1]).sum())
             keep.append(100 * shared >= SIMILAR * (len(both) - shared))
