@@ -10,7 +10,7 @@ from tillroll.llm.token_counts import token_counter
 from tillroll.llm.token_files import from_planes, to_planes
 from tillroll.llm.token_ids import token_ids
 
-PIECES = [" ", "  ", "\n", "\t", " \n", "\r\n", " ", "　", "\x1c", "word", "Don't", "it's", "ΣΑΣ", "İ", "é", "é", "12", "...", "日本", "😀", "<|endoftext|>", "<|ENDOFTEXT|>"]
+PIECES = [" ", "  ", "\n", "\t", " \n", "\r\n", " ", "　", "\x1c", "word", "Word.", "$$$", "\n", "Éä", "ß", "Don't", "it's", "ΣΑΣ", "İ", "é", "é", "12", "...", "日本", "😀", "<|endoftext|>", "<|ENDOFTEXT|>"]
 texts = st.lists(st.sampled_from(PIECES), max_size=12).map("".join)
 
 

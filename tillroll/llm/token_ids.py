@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
+from array import array
 from collections.abc import Callable
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -13,6 +15,19 @@ from tillroll.llm.words_cache import WordTable, lower_words, plain_words, spaced
 
 #: Words in one call of the tokenizer.
 _CALL = 20_000
+#: Pieces of words remembered in each Python worker.
+_PIECES = 200_000
+
+#: Western letters, and marks without the apostrophe, which may begin a piece.
+_L, _M = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff", r"!-&(-/:-@\[-`{-~"
+#: Words that every tokenizer here cuts into runs of letters, of marks, and line breaks.
+_SIMPLE = re.compile(rf" ?[{_L}]+[{_M}]*(?:\n[{_L}]+[{_M}]*)?")
+_PIECE = re.compile(rf" ?[{_L}]+|[{_M}]+|\n")
+
+#: Byte-level vocabularies write printable bytes as themselves and the others as
+#: the letters from U+0100 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_LETTERS = {b: 0x100 + i for i, b in enumerate(sorted({*range(0x100)} - _PRINTABLE))}
 
 
 def word_splitter(definition: dict) -> Callable[[str], list[str]]:
@@ -37,9 +52,29 @@ class TokenIds:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.specials = [t["content"] for t in definition["added_tokens"]]
-        self.table = WordTable(self._ids, word_splitter(definition), self.specials)
+        split = word_splitter(definition)
+        self.ignores_case = split is lower_words
+        self.table = WordTable(self._ids, split, self.specials)
+        self.merges = self.tokenizer.model
+        self.piece = lru_cache(_PIECES)(self._piece)
+
+    def _piece(self, piece: str) -> bytes:
+        """The ids of a piece that the tokenizer doesn't cut further."""
+        letters = piece.lower() if self.ignores_case else piece
+        if letters.isascii():
+            letters = letters.replace(" ", "\u0120").replace("\n", "\u010a")
+        else:
+            letters = letters.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return array("I", [t.id for t in self.merges.tokenize(letters)]).tobytes()
 
     def _ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word.  Pieces of simple words go straight to the
+        tokenizer's merges, which takes less than half the time."""
+        simple = [bool(_SIMPLE.fullmatch(w)) for w in words]
+        others = iter(self._whole_ids([w for w, s in zip(words, simple) if not s]))
+        return [b"".join(map(self.piece, _PIECE.findall(w))) if s else next(others) for w, s in zip(words, simple)]
+
+    def _whole_ids(self, words: list[str]) -> list[bytes]:
         out = []
         for i in range(0, len(words), _CALL):
             call = words[i : i + _CALL]
