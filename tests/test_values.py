@@ -9,6 +9,7 @@ from tests.conftest import dataset
 from tillroll.operators import cleaning, graph
 from tillroll.schema import LINE_SCHEMA
 from tillroll.sources import csv
+from tillroll.sources.exports import parse_export_rows
 from tillroll.sources.messages import parse_messages
 from tillroll.streaming.feed import message_stream
 
@@ -70,3 +71,40 @@ def test_message_table_may_be_a_folder(spark, tmp_path):
     query = message_stream(spark, str(tmp_path)).writeStream.format("memory").queryName("from_folder")
     query.option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True).start().awaitTermination()
     assert spark.table("from_folder").count() == messages.count()
+
+
+@pytest.mark.parametrize(
+    "line, kind, description, customer",
+    [
+        ('536365,85123A,"' + "x" * 100_000 + '",6,12/1/2010 8:26,2.55,17850.0,France', "good", "x" * 100_000, 17850),
+        ('536365,85123A,"' + '""' * 20_000 + '",6,12/1/2010 8:26,2.55,17850.0,France', "good", '"' * 20_000, 17850),
+        ('536365,85123A,"",6,12/1/2010 8:26,2.55,"",France', "good", None, None),
+        ('536365,85123A,"a"b,6,12/1/2010 8:26,2.55,17850.0,France', "bad", None, None),
+        ('536365,85123A,"' + "x" * 100_000 + ",6,12/1/2010 8:26,2.55,17850.0,France", "bad", None, None),
+    ],
+    ids=["long field", "many quotes", "quoted empty fields", "text after a quote", "open quote"],
+)
+def test_quoted_export_fields(spark, line, kind, description, customer):
+    row = [("exports/src01/2010-12-01.csv", 2, dt.datetime(2010, 12, 1), line)]
+    got = parse_export_rows(spark.createDataFrame(row, "file_name string, line_no int, received_at timestamp, line string")).first()
+    assert (got.kind, got.description, got.customer_id) == (kind, description, customer)
+
+
+def test_csv_lines_that_do_not_fit_are_set_aside(spark, tmp_path):
+    good = ["536365,85123A,,6,12/1/2010 8:26,2.55,17850.0,France", "536366,85123A,a,6,12/1/2010 8:26,2.55,,France"]
+    bad = [
+        "536367,85123A,a,six,12/1/2010 8:26,2.55,17850,France",
+        "536368,85123A,a,6,2010-12-01,2.55,17850,France",
+        "536369,85123A,a,6,12/1/2010 8:26,N/A,17850,France",
+        "536370,85123A,a,6,12/1/2010 8:26,2.55,nobody,France",
+        "536371,85123A,a,6",
+    ]
+    path = tmp_path / "lines.csv"
+    path.write_text("\n".join(["InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country", *good, *bad]))
+    got = csv.read_lines_csv(spark, str(path)).orderBy("invoice_no").collect()
+    assert [(r.invoice_no, r.customer_id, r.invoice_date) for r in got] == [
+        ("536365", 17850, dt.datetime(2010, 12, 1, 8, 26)), ("536366", None, dt.datetime(2010, 12, 1, 8, 26))
+    ]
+    rejected = {r.line[:6]: r.line for r in csv.rejected_csv_lines(spark, str(path)).collect()}
+    assert sorted(rejected) == [line[:6] for line in bad]
+    assert rejected["536367"] == bad[0]

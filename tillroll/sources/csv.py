@@ -27,25 +27,35 @@ CSV_OPTIONS = {
 }
 
 
+def _csv_lines(spark: SparkSession, path: str, timestamp_format: str) -> DataFrame:
+    """The lines of CSV files with the dictionary header; ``_bad`` holds the text
+    of those with a value or a number of fields that doesn't fit."""
+    types = {f.name: f.dataType for f in LINE_SCHEMA.fields} | {"customer_id": T.StringType()}
+    schema = T.StructType([T.StructField(name, types[column]) for name, column in DICTIONARY_NAMES.items()])
+    options = CSV_OPTIONS | {"timestampNTZFormat": timestamp_format, "columnNameOfCorruptRecord": "_bad"}
+    raw = spark.read.options(**options).schema(schema.add("_bad", T.StringType())).csv(path)
+    # Customer numbers may be written as 17850.0.
+    customer = F.regexp_replace("CustomerID", r"\.0\z", "").try_cast("bigint")
+    unread = F.col("CustomerID").isNotNull() & customer.isNull()
+    text = F.to_csv(F.struct(*DICTIONARY_NAMES), {"timestampNTZFormat": timestamp_format})
+    return raw.select(
+        *[(customer if c == "customer_id" else F.col(name)).alias(c) for name, c in DICTIONARY_NAMES.items()],
+        F.coalesce("_bad", F.when(unread, text)).alias("_bad"),
+    )
+
+
 def read_lines_csv(spark: SparkSession, path: str, timestamp_format: str = "M/d/yyyy H:mm") -> DataFrame:
     """Load transaction CSV files with the dictionary header into the line schema.
 
-    The fixed schema avoids inference; dictionary names become snake case.
+    Lines that don't fit the schema are left out; :func:`rejected_csv_lines`
+    returns them.
     """
-    raw_schema = T.StructType([T.StructField(name, T.StringType()) for name in DICTIONARY_NAMES])
-    opts = dict(CSV_OPTIONS)
-    raw = spark.read.options(**opts).schema(raw_schema).csv(path)
-    typed = []
-    for src, field in zip(DICTIONARY_NAMES, LINE_SCHEMA.fields):
-        c = F.col(src)
-        if field.name == "invoice_date":
-            c = F.to_timestamp_ntz(c, F.lit(timestamp_format))
-        elif field.name == "customer_id":
-            c = F.regexp_replace(c, r"\.0$", "").cast("bigint")
-        else:
-            c = c.cast(field.dataType)
-        typed.append(c.alias(field.name))
-    return raw.select(typed)
+    return _csv_lines(spark, path, timestamp_format).filter("_bad is null").drop("_bad")
+
+
+def rejected_csv_lines(spark: SparkSession, path: str, timestamp_format: str = "M/d/yyyy H:mm") -> DataFrame:
+    """The text (``line``) of the lines that :func:`read_lines_csv` leaves out."""
+    return _csv_lines(spark, path, timestamp_format).filter("_bad is not null").select(F.col("_bad").alias("line"))
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tillroll.schema import EXPORT_HEADER, LINE_COLUMNS, PRICE_TYPE
 
 #: One CSV field: quoted (with doubled quotes inside), unquoted, or empty.
-_FIELD = r'("(?:[^"]|"")*"|[^,"][^,]*|)'
+#: The possessive ``*+`` keeps long fields off the matcher's stack.
+_FIELD = r'("(?:[^"]|"")*+"|[^,"][^,]*+|)'
 #: A line of exactly eight fields, each captured.
 EIGHT_FIELDS = "^" + ",".join([_FIELD] * 8) + "$"
 
@@ -40,7 +41,7 @@ def _field(line: Column, i: int) -> Column:
     )
     quoted = raw.startswith('"')
     inner = F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), '""', '"')
-    return F.when(quoted, inner).when(raw == "", F.lit(None)).otherwise(raw)
+    return F.when(raw.isin("", '""'), F.lit(None)).when(quoted, inner).otherwise(raw)
 
 
 def _spread(rows: DataFrame) -> DataFrame:
