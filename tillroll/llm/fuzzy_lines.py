@@ -1,17 +1,16 @@
 """Lines that repeat across documents with small changes.
 
-Lines are compared without case, digits' values and punctuation.  Each gets a
-64-bit SimHash of its words.  Lines whose hashes differ in three bits at most
-agree in two of five blocks of the hash, so they share one of ten keys; those
-that do are compared by edit distance.  Of each connected group of similar
-lines the first occurrence stays.
+Lines are compared without case, digits' values and punctuation.  Two are
+similar if a tenth of the longer one's characters changed at most.  Only lines
+of about the same length that share a key are compared: their first or last
+characters, or one of several stretches of text, which both lines choose by
+hash.  A change in one place never touches all keys; changes scattered over a
+line rarely do.  Of each connected group of similar lines the first occurrence
+stays.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -19,13 +18,16 @@ from pyspark.sql import functions as F
 from tillroll.llm.linking import linked_groups
 from tillroll.session import written_table
 
-DIFFERENT_BITS = 3
 #: Edits allowed, as a share of the longer line.
 DIFFERENT_SHARE = 0.1
 #: A longer line is cut at a space into several.
 LONGEST = 2000
-#: Blocks of the hash and bits in each; the last bit of the last one is always 0.
-BLOCKS, WIDTH = 5, 13
+#: Stretches chosen of a line, and their characters in lines under SHORT and in others.
+CHOSEN, SHORT, WIDTHS = 8, 60, (8, 16)
+#: Lines are compared within ranges of length, each ending at so many times its start.
+RANGE = 1.25
+#: Scripts without spaces between words.
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u9fff\x{20000}-\x{3ffff}"
 
 
 def lines(text: Column) -> Column:
@@ -48,31 +50,37 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(words, "[1-9]", "0"))
 
 
-def _sketched(each: DataFrame) -> DataFrame:
-    """``each`` (lines with their content) with the SimHash of the content in its place.
+def _stretches(content: Column, width: int) -> Column:
+    """Hashes of the characters from each word on, the lowest ones.
 
-    A bit is set if it is set in the hashes of more than half of the words.
-    One sum counts five bits, one of each block, in fields that hold the words
-    of the longest line.
+    A letter of a script without spaces counts as a word.
     """
-    line = [c for c in each.columns if c != "content"]
-    hashes = each.select(*line, F.explode(F.split("content", " ")).alias("word")).select(*line, F.xxhash64("word").alias("hash"))
-    every_block = F.lit(sum(1 << WIDTH * j for j in range(BLOCKS)))
-    sums = hashes.groupBy(*line).agg(
-        F.count(F.lit(1)).alias("_words"),
-        *[F.sum(F.shiftrightunsigned("hash", k).bitwiseAND(every_block)).alias(f"_s{k}") for k in range(WIDTH)],
+    word = rf"(?=(.{{{width}}}))(?:[{UNSPACED}]|[^ {UNSPACED}]+) ?"
+    hashes = F.transform(F.regexp_extract_all(content, F.lit(word), F.lit(1)), lambda s: F.xxhash64(s))
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, CHOSEN)
+
+
+def _keys(content: Column) -> Column:
+    """The keys of a line, for each range of length that a similar, longer one can be in."""
+    length, same = F.length(content), 1 - DIFFERENT_SHARE
+    none = F.expr("cast(array() as array<bigint>)")
+    chosen = F.concat(
+        F.when(length < SHORT, _stretches(content, WIDTHS[0])).otherwise(none),
+        F.when(length >= SHORT * same, _stretches(content, WIDTHS[1])).otherwise(none),
     )
-    count = lambda j, k: F.shiftrightunsigned(f"_s{k}", WIDTH * j).bitwiseAND(F.lit((1 << WIDTH) - 1))
-    block = lambda j: sum((F.when(2 * count(j, k) > F.col("_words"), 1 << k).otherwise(0) for k in range(WIDTH)), F.lit(0))
-    sketch = reduce(Column.bitwiseOR, [F.shiftleft(block(j).cast("long"), WIDTH * j) for j in range(BLOCKS)])
-    return sums.select(*line, sketch.alias("sketch"))
+    within = lambda size: F.floor(F.log(RANGE, size)).cast("int")
+    ranges = F.array_distinct(F.array(within(length), within((length + 0.5) / same)))
 
+    def of_range(k: Column) -> Column:
+        # A change in one place leaves as much at one end of the range's shortest line.
+        end = F.least(F.lit(WIDTHS[1]), F.ceil(F.pow(F.lit(RANGE), k) * (same / 2))).cast("int")
+        ends = F.array(
+            F.xxhash64(k, F.lit("first"), F.left(content, end)), F.xxhash64(k, F.lit("last"), F.right(content, end))
+        )
+        return F.concat(ends, F.transform(chosen, lambda s: F.xxhash64(k, s)))
 
-def _keys(sketch: Column) -> Column:
-    """One number for every two blocks of the sketch."""
-    block = lambda j: F.shiftrightunsigned(sketch, WIDTH * j).bitwiseAND(F.lit((1 << WIDTH) - 1))
-    pairs = enumerate(combinations(range(BLOCKS), 2))
-    return F.array(*[(i * (1 << WIDTH) + block(a)) * (1 << WIDTH) + block(b) for i, (a, b) in pairs])
+    # Shorter lines have no similar ones but equal ones.
+    return F.when(length >= same / DIFFERENT_SHARE, F.flatten(F.transform(ranges, of_range))).otherwise(none)
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -84,22 +92,16 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines.  Lines equal after normalising are told by a 64-bit hash.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    # Rows may repeat an id, so each gets a number of its own.
-    each = texts.withColumn("row", F.monotonically_increasing_id())
-    each = each.select("row", "doc_id", F.posexplode(lines(F.col("text"))).alias("line", "content"))
+    each = texts.select("doc_id", F.posexplode(lines(F.col("text"))).alias("line", "content"))
     each = each.withColumn("content", normalised(F.col("content"))).filter("content <> ''")
-    each = each.withColumns({"node": F.xxhash64("content"), "length": F.length("content")})
-    table = written_table(_sketched(each).drop("row"), "lines")
-    nodes = table.groupBy("node").agg(F.max("length").alias("length"), F.max("sketch").alias("sketch"))
-    keys = written_table(nodes, "distinct-lines").select(
-        F.explode(_keys(F.col("sketch"))).alias("key"), "node", F.struct("length", "sketch").alias("n")
-    )
-    # Where only two lines meet, the bits in which they differ are known at once.
-    meeting = keys.groupBy("key").agg(
-        F.count(F.lit(1)).alias("holders"), F.bit_and("n.sketch").alias("all"), F.bit_or("n.sketch").alias("any")
+    each = each.withColumn("node", F.xxhash64("content"))
+    table = written_table(
+        each.select("doc_id", "line", "node", F.length("content").alias("length"), _keys(F.col("content")).alias("keys")), "lines"
     )
-    meeting = meeting.filter(f"holders > 2 or holders = 2 and bit_count(all ^ any) <= {DIFFERENT_BITS}")
-    postings = written_table(keys.join(meeting.select("key"), "key"), "postings")
+    keys = table.select(F.explode("keys").alias("key"), "node", "length")
+    meeting = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
+    met = keys.join(meeting.select("key"), "key", "left_semi").distinct()
+    postings = written_table(met.select("key", "node", F.struct("length").alias("n")), "postings")
     asked = written_table(postings.select("node").distinct(), "compared")
     contents = written_table(each.select("node", "content").join(asked, "node").distinct(), "line-contents")
 
@@ -110,10 +112,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         edits = F.call_function("levenshtein", F.col("x"), F.col("y"), allowed)
         return written_table(pairs, "pairs").join(x, "a").join(y, "b").filter(edits >= 0).select("a", "b")
 
-    comparable = (
-        f"least(n.length, m.length) >= {1 - DIFFERENT_SHARE} * greatest(n.length, m.length)"
-        f" and bit_count(n.sketch ^ m.sketch) <= {DIFFERENT_BITS}"
-    )
+    comparable = f"least(n.length, m.length) >= {1 - DIFFERENT_SHARE} * greatest(n.length, m.length)"
     groups = written_table(linked_groups(postings, similar, comparable), "line-groups")
     placed = table.select("doc_id", "line", "node").join(groups, "node", "left")
     placed = written_table(placed.select("doc_id", "line", F.coalesce("component", "node").alias("group")), "placed-lines")
