@@ -45,3 +45,13 @@ def test_lines_changed_all_over_are_mostly_found(spark):
     found = share_found(spark, "letters")
     print(f"found {found:.3f}")
     assert found >= 0.8
+
+
+def test_all_punctuation_and_digits_count_alike(spark):
+    same = ["“it’s” – 12… so", "\"it's\" - 34... so", "「it＇s」 — ١٢。so"]
+    every = [f"a{chr(i)}b" for i in range(256)]
+    rows = spark.createDataFrame(list(enumerate(same + every + [f"{x} \u4e00" for x in every])), "i int, line string")
+    got = [r.n for r in rows.orderBy("i").select(normalised(F.col("line")).alias("n")).collect()]
+    assert got[:3] == ["it s 00 so"] * 3
+    # A letter beyond Latin-1 changes nothing about the rest of its line.
+    assert [f"{x} \u4e00" for x in got[3:259]] == got[259:]

@@ -41,13 +41,14 @@ def lines(text: Column) -> Column:
 
 
 def normalised(line: Column) -> Column:
-    """Lower case, one space for punctuation and white space, 0 for each digit.
-
-    Punctuation is that of Latin-1; a line of nothing else is empty.
-    """
-    marks = r"\x00-\x1f!-/:-@\[-`{-\xbf"
-    words = F.regexp_replace(F.lower(line), rf" *[{marks}][ {marks}]*|  +", " ")
-    return F.trim(F.regexp_replace(words, "[1-9]", "0"))
+    """Lower case, one space for all but letters, marks and digits, 0 for each digit."""
+    lower = F.lower(line)
+    words = F.regexp_replace(F.regexp_replace(lower, r"[^\p{L}\p{M}\p{N}]+", " "), r"\p{N}", "0")
+    # The same for Latin-1, by lists of characters, which takes less time.
+    marks = r"\x00-\x1f!-/:-@\[-`{-\xa9\xab-\xb1\xb4\xb6-\xb8\xbb\xbf\xd7\xf7"
+    plain = F.regexp_replace(lower, rf" *[{marks}][ {marks}]*|  +", " ")
+    plain = F.regexp_replace(plain, r"[1-9\xb2\xb3\xb9\xbc-\xbe]", "0")
+    return F.trim(F.when(lower.rlike(r"[^\x00-\xff]"), words).otherwise(plain))
 
 
 def _stretches(content: Column, width: int) -> Column:
