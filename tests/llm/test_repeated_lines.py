@@ -2,9 +2,10 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from tillroll.llm.fuzzy_lines import normalised, repeated_lines
+from tillroll.llm.fuzzy_lines import LONGEST, lines, normalised, repeated_lines
 
 
 def changed(rng, line, kind):
@@ -55,3 +56,17 @@ def test_all_punctuation_and_digits_count_alike(spark):
     assert got[:3] == ["it s 00 so"] * 3
     # A letter beyond Latin-1 changes nothing about the rest of its line.
     assert [f"{x} \u4e00" for x in got[3:259]] == got[259:]
+
+
+@pytest.mark.parametrize("end", [". ", " "])
+def test_long_lines_align_again_after_a_change(spark, end):
+    rng = random.Random(3)
+    # Made-up sentences.
+    word = lambda: "".join(rng.choice("abcdefghilmnoprstu") for _ in range(rng.randint(2, 9)))
+    sentences = [" ".join(word() for _ in range(rng.randint(5, 20))) for _ in range(200)]
+    texts = [end.join(sentences), end.join([*sentences[:2], "one more sentence stands here", *sentences[2:]])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in docs.select("text", lines(F.col("text")).alias("pieces")).collect():
+        assert "".join(r.pieces) == r.text and max(map(len, r.pieces)) <= LONGEST
+    first, second = repeated_lines(docs).orderBy("doc_id").collect()
+    assert first.repeated == [] and len(second.repeated) >= 0.8 * second.n_lines

@@ -20,8 +20,14 @@ from tillroll.session import written_table
 
 #: Edits allowed, as a share of the longer line.
 DIFFERENT_SHARE = 0.1
-#: A longer line is cut at a space into several.
-LONGEST = 2000
+#: A longer line is cut into several, of so many characters at least but the last.
+LONGEST, SHORTEST = 2000, 200
+#: Cut at the first sentence end, else where a word begins with the letter that
+#: ends the one before, so that copies are cut alike again after a change; else at a space.
+_PIECE = (
+    rf"(?s).{{{SHORTEST},{LONGEST - 1}}}?(?:[.!?…](?: |\z)|[。！？])|.{{{SHORTEST},{LONGEST - 2}}}?(\p{{L}}) (?=\1)"
+    rf"|.{{1,{LONGEST - 1}}}(?: |\z)|.{{1,{LONGEST}}}"
+)
 #: Stretches chosen of a line, and their characters in lines under SHORT and in others.
 CHOSEN, SHORT, WIDTHS = 8, 60, (8, 16)
 #: Lines are compared within ranges of length, each ending at so many times its start.
@@ -33,9 +39,8 @@ UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u9fff\x{20000}-\x{3f
 def lines(text: Column) -> Column:
     """The lines of a text; joined, after a break for each but the last, they
     are the text, but that very long ones are cut."""
-    pieces = F.regexp_extract_all
     cut = lambda line: F.when(F.length(line) <= LONGEST, F.array(line)).otherwise(
-        pieces(line, F.lit(rf"(?s).{{1,{LONGEST - 1}}}(?: |\z)|.{{1,{LONGEST}}}"), F.lit(0))
+        F.regexp_extract_all(line, F.lit(_PIECE), F.lit(0))
     )
     return F.flatten(F.transform(F.split(text, "\n"), cut))
 
