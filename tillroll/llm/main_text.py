@@ -2,7 +2,8 @@
 
 Pages of one host share a template.  Each page is parsed once into blocks of
 text with the path of tags and classes above them, numbers left out.  A page
-votes for the path that holds most of its text outside links; the host's path
+votes for the lowest path that holds nearly all of its text outside links around
+the one with most of it; the host's path
 with most votes is used for all its pages.  A page that lacks that path keeps
 its own.
 """
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.arrow_blocks import blocks, texts_of
 from tillroll.session import written_table
 
+#: Share of a page's text outside links that its main part holds at least.
+NEARLY_ALL = 0.9
 #: Elements with nothing of the article in them.
 _SKIPPED = frozenset(
     "head script style template noscript nav aside footer form button select textarea dialog menu svg canvas iframe"
@@ -98,6 +101,17 @@ class _Blocks(HTMLParser):
                 self.linked += len(data.strip())
 
 
+def _with_heading(path: str, texts: set[str]) -> str:
+    """The article that ``path`` is in, else the highest element around it, below
+    the body, with text of its own: headline and lead often stand there."""
+    article = re.match(r".*/(?:article|main)(?![^./])[^/]*", path)
+    if article:
+        return article.group()
+    parts = path.split("/")
+    above = ("/".join(parts[:i]) for i in range(2, len(parts)))
+    return next((p for p in above if p in texts and not re.search(r"/body[^/]*$", p)), path)
+
+
 def page_blocks(html: str) -> tuple[list[tuple[str, str]], str | None, int]:
     """The (path, text) of a page's blocks, the path it votes for and that
     path's score."""
@@ -106,12 +120,20 @@ def page_blocks(html: str) -> tuple[list[tuple[str, str]], str | None, int]:
     parser.close()
     parser.end_block()
     scores: Counter[str] = Counter()
+    held: Counter[str] = Counter()
     for path, _, size in parser.found:
         scores[path] += 2 * size
         if "/" in path[1:]:
             scores[path.rpartition("/")[0]] += size
+        held[path] += size
+        while path:
+            path = path.rpartition("/")[0]
+            held[path] += size
     best = max(scores, key=lambda p: (scores[p], p), default=None)
-    return [b[:2] for b in parser.found], best, scores[best] if best is not None else 0
+    while best and held[best] < NEARLY_ALL * held[""]:
+        best = best.rpartition("/")[0]
+    best = _with_heading(best, {path for path, _, size in parser.found if size}) if best else best
+    return [b[:2] for b in parser.found], best, held[best] if best is not None else 0
 
 
 def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
