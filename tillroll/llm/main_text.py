@@ -24,11 +24,13 @@ from tillroll.session import written_table
 
 #: Share of a page's text outside links that its main part holds at least.
 NEARLY_ALL = 0.9
-#: Elements with nothing of the article in them.
-_SKIPPED = frozenset(
-    "head script style template noscript nav aside footer form button select textarea dialog menu svg canvas iframe"
-    " object audio video".split()
-)
+#: Elements with nothing of the article in them, and those that surround it
+#: unless they hold most of the page's text outside links.
+_HIDDEN = frozenset("head script style template noscript button select textarea svg canvas iframe object audio video".split())
+_SURROUNDING = frozenset("nav aside footer form dialog menu".split())
+_SKIPPED = _HIDDEN | _SURROUNDING
+#: What can stand in a head; anything else ends it.
+_IN_HEAD = frozenset("head title meta link base basefont bgsound script style template noscript".split())
 #: Elements that group blocks, and the others that begin and end one.
 _CONTAINERS = frozenset("body main article section div table tbody tr td ul ol dl header figure blockquote details".split())
 _BREAKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd th pre address hr caption figcaption summary center option html".split())
@@ -39,15 +41,20 @@ _AROUND = re.compile(
     r"|replies|respond|share|sharing|sidebar|signup|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Those for what readers write, which can be longer than the article.
+_REPLIES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?:$|[\s_-])", re.IGNORECASE)
 
 
 class _Blocks(HTMLParser):
-    """Collects (path, text, characters outside links) of each block."""
+    """Collects (path, text, characters outside links, surroundings it is in) of each block."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[str, str, int]] = []
-        self.open: list[tuple[str, str, bool]] = [("", "", False)]
+        self.found: list[tuple[str, str, int, tuple[int, ...]]] = []
+        #: Tag, path, whether hidden, and the surroundings it is in, of each open element.
+        self.open: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]
+        #: The share of the text outside links above which each of the surroundings is kept.
+        self.limits: list[float] = []
         self.parts: list[str] = []
         self.linked = 0
         self.in_link = False
@@ -56,25 +63,40 @@ class _Blocks(HTMLParser):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                self.found.append((self.open[-1][1], text, max(len(text) - self.linked, 0)))
+                self.found.append((self.open[-1][1], text, max(len(text) - self.linked, 0), self.open[-1][3]))
             self.parts, self.linked = [], 0
 
+    def kept(self) -> list[tuple[str, str, int]]:
+        """The blocks outside of what surrounds the article."""
+        held: Counter[int] = Counter()
+        for *_, size, inside in self.found:
+            for i in inside:
+                held[i] += size
+        total = sum(b[2] for b in self.found)
+        skipped = {i for i, limit in enumerate(self.limits) if held[i] <= limit * total}
+        return [b[:3] for b in self.found if skipped.isdisjoint(b[3])]
+
     def handle_starttag(self, tag, attrs):
+        if self.open[-1][0] == "head" and tag not in _IN_HEAD:
+            self.open.pop()
         if tag == "br":
             self.parts.append(" ")
         elif tag == "a":
             self.in_link = True
         elif tag in _CONTAINERS or tag in _SKIPPED:
             self.end_block()
-            _, path, skipped = self.open[-1]
+            _, path, hidden, inside = self.open[-1]
             names = dict(attrs)
             around = " ".join(filter(None, (names.get("class"), names.get("id"), names.get("role"))))
             site_header = tag == "header" and "/article" not in path and "/main" not in path
-            if tag not in _SKIPPED and not skipped:
+            hidden = hidden or tag in _HIDDEN
+            if not hidden:
                 kind = re.sub(r"\d+", "#", (names.get("class") or "").strip().split(" ")[0])
                 path = f"{path}/{tag}.{kind}" if kind else f"{path}/{tag}"
-            skipped = skipped or tag in _SKIPPED or site_header or tag != "body" and bool(_AROUND.search(around))
-            self.open.append((tag, path, skipped))
+                if tag in _SURROUNDING or site_header or tag != "body" and _AROUND.search(around):
+                    inside = (*inside, len(self.limits))
+                    self.limits.append(NEARLY_ALL if _REPLIES.search(around) else 0.5)
+            self.open.append((tag, path, hidden, inside))
         elif tag in _BREAKS:
             self.end_block()
 
@@ -119,9 +141,10 @@ def page_blocks(html: str) -> tuple[list[tuple[str, str]], str | None, int]:
     parser.feed(html)
     parser.close()
     parser.end_block()
+    found = parser.kept()
     scores: Counter[str] = Counter()
     held: Counter[str] = Counter()
-    for path, _, size in parser.found:
+    for path, _, size in found:
         scores[path] += 2 * size
         if "/" in path[1:]:
             scores[path.rpartition("/")[0]] += size
@@ -132,8 +155,8 @@ def page_blocks(html: str) -> tuple[list[tuple[str, str]], str | None, int]:
     best = max(scores, key=lambda p: (scores[p], p), default=None)
     while best and held[best] < NEARLY_ALL * held[""]:
         best = best.rpartition("/")[0]
-    best = _with_heading(best, {path for path, _, size in parser.found if size}) if best else best
-    return [b[:2] for b in parser.found], best, held[best] if best is not None else 0
+    best = _with_heading(best, {path for path, _, size in found if size}) if best else best
+    return [b[:2] for b in found], best, held[best] if best is not None else 0
 
 
 def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
