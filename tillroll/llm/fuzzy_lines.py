@@ -98,8 +98,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines.  Lines equal after normalising are told by a 64-bit hash.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    each = texts.select("doc_id", F.posexplode(lines(F.col("text"))).alias("line", "content"))
-    each = each.withColumn("content", normalised(F.col("content"))).filter("content <> ''")
+    # Normalised before they become rows, which does it once for all uses.
+    contents = F.transform(lines(F.col("text")), normalised)
+    each = texts.select("doc_id", F.posexplode(contents).alias("line", "content")).filter("content <> ''")
     each = each.withColumn("node", F.xxhash64("content"))
     table = written_table(
         each.select("doc_id", "line", "node", F.length("content").alias("length"), _keys(F.col("content")).alias("keys")), "lines"
