@@ -389,18 +389,22 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     raw rows is the sum of group sizes, deduped rows are the groups, and the
     description tests apply per group.
     """
-    return audit_from_groups(raw.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("copies")))
+    return audit_from_counts(raw.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("copies")).agg(*stage_counts()))
 
 
-def audit_from_groups(groups: DataFrame) -> DataFrame:
-    """The four stage counts from line groups with their ``copies``."""
+def stage_counts() -> list[Column]:
+    """The rows of each cleaning stage, counted over line groups with their ``copies``."""
     d = F.col("description")
-    counts = groups.agg(
+    return [
         F.sum("copies").alias("raw"),
         F.count(F.lit(1)).alias("deduped"),
         F.count_if(d.isNotNull()).alias("described"),
         F.count_if(d.isNotNull() & ~d.startswith("?")).alias("clean"),
-    )
+    ]
+
+
+def audit_from_counts(counts: DataFrame) -> DataFrame:
+    """The audit from one row with the counts of all stages."""
     stages = ["raw", "deduped", "described", "clean"]
     rows = []
     for i, s in enumerate(stages):

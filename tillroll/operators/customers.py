@@ -337,7 +337,7 @@ def rfm_table(purchases: DataFrame) -> DataFrame:
     )
 
 
-_SEGMENT_CASE_SQL = "CASE " + " ".join(
+SEGMENT_CASE_SQL = "CASE " + " ".join(
     f"WHEN rfm_rank IN ({', '.join(repr(c) for c in codes)}) THEN '{name}'" for name, codes in RFM_SEGMENTS.items()
 ) + " END"
 
@@ -351,7 +351,7 @@ s AS (SELECT *, ntile(3) OVER (ORDER BY recency DESC NULLS FIRST, customer_id)::
 rfm AS (SELECT customer_id, recency::INTEGER AS recency, frequency, monetary, r_rank, f_rank, m_rank,
                r_rank::VARCHAR || f_rank::VARCHAR || m_rank::VARCHAR AS rfm_rank
         FROM s),
-rfm_table AS (SELECT *, {_SEGMENT_CASE_SQL} AS rfm_segment FROM rfm)"""
+rfm_table AS (SELECT *, {SEGMENT_CASE_SQL} AS rfm_segment FROM rfm)"""
 
 RFM_TABLE_SQL = f"WITH {_RFM_CTE_SQL} SELECT * FROM rfm_table"
 

@@ -72,3 +72,17 @@ def global_ntile(df: DataFrame, order: list[Column], tiles: int, name: str) -> D
     """Add ``name`` = ``NTILE(tiles)`` over ``order`` (a total order)."""
     numbered, total = number_rows(df, order, "_pos")
     return numbered.withColumn(name, ntile_from_position(F.col("_pos"), total, tiles)).drop("_pos")
+
+
+def ntile_within_groups(df: DataFrame, group: str, order: list[Column], tiles: int, name: str) -> DataFrame:
+    """Add ``name`` = ``NTILE(tiles)`` over ``order`` within each value of ``group``.
+
+    All groups are numbered in one distributed ordering, so a group may be as
+    large as the table.  ``order`` must be a total order within a group, and
+    the groups few, such as months: one row for each is broadcast.
+    """
+    numbered, _ = number_rows(df, [F.col(group).asc(), *order], "_pos")
+    groups = numbered.groupBy(group).agg(F.count(F.lit(1)).alias("_size"), F.min("_pos").alias("_first"))
+    placed = numbered.join(F.broadcast(groups), group)
+    tile = ntile_from_position(F.col("_pos") - F.col("_first") + 1, F.col("_size"), tiles)
+    return placed.withColumn(name, tile).select(*df.columns, name)

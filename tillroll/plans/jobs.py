@@ -11,9 +11,9 @@ again and ends with identical tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from tillroll.operators import cleaning, customers, inventory, sales
+from tillroll.operators import catalogue, cleaning, customers, inventory, sales, segments
 from tillroll.schema import LINE_COLUMNS
 from tillroll.session import store_root
 from tillroll.sources.store import TableStore
@@ -24,6 +24,8 @@ INVOICE_SALES = "invoice_sales"
 CUSTOMER_TABLE = "customer_table"
 CUSTOMER_RFM_TABLE = "customer_rfm_table"
 BOUGHT_TOGETHER = "bought_together"
+SEGMENT_HISTORY = "segment_history"
+PRODUCT_CATALOGUE = "product_catalogue"
 
 RESULT_TABLES = [CLEAN_LINES, INVOICE_SALES, CUSTOMER_TABLE, CUSTOMER_RFM_TABLE, BOUGHT_TOGETHER]
 
@@ -35,17 +37,15 @@ def store_for(spark: SparkSession, data_dir: str) -> TableStore:
 def build_clean_lines(store: TableStore, raw: DataFrame) -> DataFrame:
     """Store the clean stage; record the row count after each of its steps.
 
-    The line groups are aggregated once and kept for both outputs, so the
-    raw table is shuffled once; a lost cached block is recomputed from the
-    (deterministic) aggregation."""
-    groups = cleaning.line_groups(raw).persist()
-    try:
-        store.write("cleaning_audit", cleaning.audit_from_groups(groups))
-        deduped = groups.select(*LINE_COLUMNS)
-        clean = cleaning.drop_unclear_descriptions(cleaning.drop_blank_descriptions(deduped))
-        return store.write(CLEAN_LINES, clean)
-    finally:
-        groups.unpersist()
+    Spark counts the stages while it writes the clean lines, so the raw table is
+    shuffled once and nothing is kept in memory."""
+    counted = Observation()
+    groups = cleaning.line_groups(raw).observe(counted, *cleaning.stage_counts())
+    described = cleaning.drop_blank_descriptions(groups.select(*LINE_COLUMNS))
+    clean = store.write(CLEAN_LINES, cleaning.drop_unclear_descriptions(described))
+    counts = store.spark.createDataFrame([counted.get], "raw bigint, deduped bigint, described bigint, clean bigint")
+    store.write("cleaning_audit", cleaning.audit_from_counts(counts))
+    return clean
 
 
 def build_invoice_sales(store: TableStore, clean: DataFrame) -> DataFrame:
@@ -108,5 +108,17 @@ def bought_together_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_bought_together(store, cleaning.clean_lines(read_invoice_lines(spark, data_dir)))
 
 
+def segment_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the runs of months that each customer spent in an RFM segment."""
+    purchases = customers.purchase_lines(cleaning.clean_lines(read_invoice_lines(spark, data_dir)))
+    return store_for(spark, data_dir).write(SEGMENT_HISTORY, segments.segment_history(purchases))
+
+
+def product_catalogue_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one row per product with its agreed name."""
+    clean = cleaning.clean_lines(read_invoice_lines(spark, data_dir))
+    return store_for(spark, data_dir).write(PRODUCT_CATALOGUE, catalogue.product_catalogue(clean))
+
+
 def run_full_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_analysis(store_for(spark, data_dir), read_invoice_lines(spark, data_dir))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, customers, inventory, sales
+from tillroll.operators import cleaning, customers, forecast, inventory, returns, rules, sales
 from tillroll.plans.stages import Stages
 from tillroll.sources.tables import read_invoice_lines
 
@@ -309,3 +309,15 @@ def product_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.price_change_events(stages(spark, data_dir).sales)
+
+
+def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.match_cancellations(stages(spark, data_dir).clean)
+
+
+def product_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rules.product_rules(stages(spark, data_dir).sales)
+
+
+def forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.forecast_product_demand(stages(spark, data_dir).sales)

@@ -42,7 +42,10 @@ class Stages:
         return customers.purchase_lines(self.clean)
 
 
-def from_clean(clean: DataFrame) -> Stages:
-    """Stages for an already-clean line table (e.g. a stored clean table):
-    the cleaning steps become no-ops on it."""
-    return Stages(clean)
+@dataclass(frozen=True)
+class StoredStages:
+    """The later stages read from stored tables, for many reports in a row."""
+
+    clean: DataFrame
+    sales: DataFrame
+    purchases: DataFrame

@@ -39,9 +39,7 @@ def build_session(master: str | None = None, app_name: str = "tillroll") -> Spar
 def shared_root(spark: SparkSession) -> str:
     """The folder every executor sees: ``spark.checkpoint.dir``.
 
-    It is the same in every application that names the same folder, so what
-    must outlive an application (streaming progress) belongs here.  Only a
-    local master may leave it unset; the warehouse then stands in for it.
+    Only a local master may leave it unset; the warehouse then stands in for it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -70,6 +68,12 @@ def written_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on whatever file system it lies."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir")
 
@@ -84,11 +88,6 @@ def store_root(spark: SparkSession, data_dir: str) -> str:
     return _join(base, dataset_tag(data_dir))
 
 
-def stream_state_root(spark: SparkSession, data_dir: str) -> str:
-    """Folder for streaming progress (offsets and state) of ``data_dir``'s jobs."""
-    return _join(shared_root(spark), "streams", dataset_tag(data_dir))
-
-
 def dataset_tag(data_dir: str) -> str:
     clean = data_dir.rstrip("/")
     name = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in os.path.basename(clean))

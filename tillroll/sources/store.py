@@ -18,7 +18,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+from tillroll.session import path_exists
 
 LOG_SCHEMA = T.StructType(
     [
@@ -39,10 +40,8 @@ class TableStore:
         return f"{self.root}/{name}/_log"
 
     def log(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path(name))
-        except AnalysisException:
-            return None
+        path = self._log_path(name)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(path) if path_exists(self.spark, path) else None
 
     def latest(self, name: str):
         log = self.log(name)

@@ -17,14 +17,18 @@ the late-line report (append).
 
 from __future__ import annotations
 
+import threading
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.utils import StreamingQueryException
 
 from tillroll.functions import month_start, sales_code, utc_instant
 from tillroll.schema import LINE_SCHEMA
-from tillroll.session import store_root, stream_state_root
+from tillroll.session import path_exists, store_root
 from tillroll.sources.messages import MESSAGE_SCHEMA, first_deliveries, parse_messages
 from tillroll.sources.store import TableStore
 
@@ -54,7 +58,7 @@ LATE_AFTER_SECONDS = 3600
 #: Version of the streaming plans.  Structured Streaming cannot resume a
 #: stateful query whose plan has changed, so tables and progress live under
 #: this version; raise it whenever a stream's plan or output changes.
-PLAN_VERSION = 1
+PLAN_VERSION = 2
 
 
 class FeedPaths:
@@ -64,7 +68,9 @@ class FeedPaths:
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.root = f"{store_root(spark, data_dir)}/stream/v{PLAN_VERSION}"
-        self.state = f"{stream_state_root(spark, data_dir)}/v{PLAN_VERSION}"
+        # Beside the tables: progress without the tables it wrote, or tables
+        # without their progress, would lose or repeat lines.
+        self.state = f"{self.root}/_progress"
         self.lines = f"{self.root}/lines"
         self.quarantine = f"{self.root}/quarantine"
         self.store = TableStore(spark, self.root)
@@ -83,11 +89,32 @@ def message_stream(spark: SparkSession, data_dir: str, table: str = "line_messag
     )
 
 
-def _read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+def read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
+
+
+#: One stream of an application runs at a time: jobs that need the ingested lines
+#: would otherwise start the same stream twice, which stops the first.
+_RUNNING = threading.Lock()
+
+
+def run_available(writer: DataStreamWriter, paths: FeedPaths, job: str, pauses: tuple[int, ...] = (5, 30)) -> None:
+    """Process all data not processed yet, then stop.
+
+    A stream that fails, for one because another application runs it too, goes on
+    from its saved progress after a pause (in seconds), as after a restart.  The
+    error is raised when no pause is left.
+    """
+    writer = writer.option("checkpointLocation", paths.checkpoint(job)).trigger(availableNow=True)
+    with _RUNNING:
+        for pause in [*pauses, None]:
+            try:
+                writer.start().awaitTermination()
+                return
+            except StreamingQueryException:
+                if pause is None:
+                    raise
+                time.sleep(pause)
 
 
 class LineIngest:
@@ -102,8 +129,8 @@ class LineIngest:
         parts = [
             df.select("msg_key")
             for df in (
-                _read_or_none(self.spark, self.lines, INGESTED_SCHEMA),
-                _read_or_none(self.spark, self.quarantine, QUARANTINE_SCHEMA),
+                read_or_none(self.spark, self.lines, INGESTED_SCHEMA),
+                read_or_none(self.spark, self.quarantine, QUARANTINE_SCHEMA),
             )
             if df is not None
         ]
@@ -142,14 +169,7 @@ def run_ingest(spark: SparkSession, data_dir: str) -> FeedPaths:
     """Process every message not processed yet, then stop."""
     paths = FeedPaths(spark, data_dir)
     sink = LineIngest(spark, paths.lines, paths.quarantine)
-    query = (
-        message_stream(spark, data_dir)
-        .writeStream.foreachBatch(sink)
-        .option("checkpointLocation", paths.checkpoint("ingest"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_available(message_stream(spark, data_dir).writeStream.foreachBatch(sink), paths, "ingest")
     return paths
 
 
@@ -166,13 +186,13 @@ def line_stream(paths: FeedPaths) -> DataFrame:
     return paths.spark.readStream.schema(INGESTED_SCHEMA).parquet(paths.lines)
 
 
-def _described(lines: DataFrame) -> DataFrame:
+def described(lines: DataFrame) -> DataFrame:
     d = F.col("description")
     return lines.filter(d.isNotNull() & ~d.startswith("?"))
 
 
 def _sales(lines: DataFrame) -> DataFrame:
-    return _described(lines).filter(
+    return described(lines).filter(
         (F.col("quantity") > 0) & (F.col("unit_price") > 0) & sales_code("stock_code")
     ).withColumn("sales", F.col("quantity") * F.col("unit_price"))
 
@@ -180,11 +200,6 @@ def _sales(lines: DataFrame) -> DataFrame:
 # Report streams --------------------------------------------------------------
 
 
-def _run(query_builder, paths: FeedPaths, job: str) -> None:
-    query = query_builder.option("checkpointLocation", paths.checkpoint(job)).trigger(availableNow=True).start()
-    query.awaitTermination()
-
-
 def _replace_with(store: TableStore, name: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         store.write(name, batch)
@@ -197,11 +212,15 @@ def _upsert_into(store: TableStore, name: str, keys: list[str]):
     batch and keeping all others; replaying a batch gives the same table."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        if store.exists(name):
+        if not store.exists(name):
+            store.write(name, batch)
+            return
+        batch.persist()  # read twice, and a stateful batch is costly
+        try:
             kept = store.read(name).join(batch.select(*keys), keys, "left_anti")
             store.write(name, kept.unionByName(batch))
-        else:
-            store.write(name, batch)
+        finally:
+            batch.unpersist()
 
     return write
 
@@ -214,7 +233,7 @@ def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(month_start().alias("month"))
         .agg(F.sum("sales").cast("decimal(33,3)").alias("sales_over_month"), F.count(F.lit(1)).alias("lines"))
     )
-    _run(agg.writeStream.outputMode("complete").foreachBatch(_replace_with(paths.store, "monthly_sales")), paths, "monthly_sales")
+    run_available(agg.writeStream.outputMode("complete").foreachBatch(_replace_with(paths.store, "monthly_sales")), paths, "monthly_sales")
     return paths.store.read("monthly_sales")
 
 
@@ -234,7 +253,7 @@ def stream_country_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame
         .select("country", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "sales", "lines")
     )
     out = f"{paths.root}/country_hourly_sales"
-    _run(agg.writeStream.outputMode("append").format("parquet").option("path", out), paths, "country_hourly_sales")
+    run_available(agg.writeStream.outputMode("append").format("parquet").option("path", out), paths, "country_hourly_sales")
     return _flush_open_windows(paths, out, timely)
 
 
@@ -251,9 +270,8 @@ def _flush_open_windows(paths: FeedPaths, out: str, timely: DataFrame) -> DataFr
         .agg(F.sum("sales").cast("decimal(33,3)").alias("sales"), F.count(F.lit(1)).alias("lines"))
         .select("country", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "sales", "lines")
     )
-    try:
-        closed = paths.spark.read.parquet(out)
-    except AnalysisException:
+    closed = read_or_none(paths.spark, out, everything.schema)
+    if closed is None:
         return everything
     still_open = everything.alias("e").join(
         closed.alias("c"),
@@ -267,7 +285,7 @@ def stream_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """One upserted row per known customer: purchases, units, value,
     cancellations, last purchase and last arrival."""
     paths = run_ingest(spark, data_dir)
-    lines = _described(line_stream(paths)).filter(F.col("customer_id").isNotNull())
+    lines = described(line_stream(paths)).filter(F.col("customer_id").isNotNull())
     q, p = F.col("quantity"), F.col("unit_price")
     purchase = (q > 0) & (p > 0)
     cancelled = F.col("invoice_no").startswith("C") & (q < 0)
@@ -280,7 +298,7 @@ def stream_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("arrived_at").alias("last_arrival"),
     )
     name = "customer_activity"
-    _run(agg.writeStream.outputMode("update").foreachBatch(_upsert_into(paths.store, name, ["customer_id"])), paths, name)
+    run_available(agg.writeStream.outputMode("update").foreachBatch(_upsert_into(paths.store, name, ["customer_id"])), paths, name)
     return paths.store.read(name)
 
 
@@ -304,7 +322,7 @@ def stream_cancellation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         upsert(batch, epoch_id)
         store.write("cancellation_alerts", alerts_from(store.read("customer_day_cancels")))
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(write), paths, "cancellation_alerts")
+    run_available(counts.writeStream.outputMode("update").foreachBatch(write), paths, "cancellation_alerts")
     return store.read("cancellation_alerts")
 
 
@@ -325,7 +343,7 @@ def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     late = lines.withColumn("delay_seconds", delay.cast("long")).filter(F.col("delay_seconds") > LATE_AFTER_SECONDS)
     report = late.select("msg_key", "msg_offset", "invoice_no", "stock_code", "invoice_date", "arrived_at", "delay_seconds")
     out = f"{paths.root}/late_lines"
-    _run(report.writeStream.outputMode("append").format("parquet").option("path", out), paths, "late_lines")
+    run_available(report.writeStream.outputMode("append").format("parquet").option("path", out), paths, "late_lines")
     return spark.read.parquet(out)
 
 
