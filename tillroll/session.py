@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,7 +66,21 @@ def written_table(df: DataFrame, name: str) -> DataFrame:
     """
     path = _join(checkpoint_root(df.sparkSession), f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _WRITTEN[table] = path
+    return table
+
+
+#: Where the tables of :func:`written_table` lie that are still in use.
+_WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def drop_written(*tables: DataFrame) -> None:
+    """Free the space of tables that :func:`written_table` gave in this
+    application, once nothing reads them any more."""
+    for table in tables:
+        target = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop(table))
+        target.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
