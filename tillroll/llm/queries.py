@@ -6,6 +6,7 @@ Tokenizer files are looked for in the folder that TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -20,9 +21,11 @@ from tillroll.llm import (
     main_text,
     ordinal,
     packing,
+    phrases,
     recipes,
     token_counts,
     token_files,
+    vector_codes,
 )
 from tillroll.session import checkpoint_root, written_table
 
@@ -121,3 +124,19 @@ def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of each document that repeat, nearly, a line elsewhere."""
     return fuzzy_lines.repeated_lines(table(spark, data_dir, "documents"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with the error of each and of its label."""
+    codes, books = vector_codes.vector_codes(table(spark, data_dir, "embeddings"), keep=("label",))
+    digest = hashlib.sha256(",".join(str(int(x)) for x in books.ravel()).encode()).hexdigest()
+    errors = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    found = phrases.collocations(phrases.frequent_phrases(table(spark, data_dir, "documents")))
+    return found.withColumn("rank", F.col("rank").cast("long"))

@@ -80,3 +80,14 @@ class Words:
     def counts(self) -> np.ndarray:
         """Words of each text."""
         return np.bincount(self.texts, minlength=self.n_texts)
+
+
+def runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The hash of each run of ``size`` successive words, from their hashes: the
+    difference of two running sums."""
+    if len(hashes) < size:
+        return hashes[:0]
+    up, down = _Powers.to(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[:-1], out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * down[: len(hashes) - size + 1])
