@@ -25,3 +25,13 @@ def codes(vectors, entries=256, rounds=4):
                 if parts:
                     new[p, e] = np.sum(parts, 0) // len(parts)
         books = new
+
+
+def neighbours(vectors, queries, count=5):
+    """{(query, rank): (id, cosine)} by comparing everything."""
+    x = {i: np.array(v, float) for i, v in vectors.items() if usable(v) and any(v)}
+    found = {}
+    for q in queries & x.keys():
+        scores = sorted((-float((x[q] * v).sum() / (np.sqrt((x[q] ** 2).sum()) * np.sqrt((v**2).sum()))), i) for i, v in x.items() if i != q)
+        found |= {(q, rank): (i, -score) for rank, (score, i) in enumerate(scores[:count], 1)}
+    return found

@@ -17,6 +17,7 @@ from tillroll.llm import (
     curve,
     decontaminate,
     fuzzy_lines,
+    hamming_index,
     jaccard_join,
     main_text,
     ordinal,
@@ -140,3 +141,10 @@ def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words most belong together."""
     found = phrases.collocations(phrases.frequent_phrases(table(spark, data_dir, "documents")))
     return found.withColumn("rank", F.col("rank").cast("long"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings for each one in fifty."""
+    embeddings = table(spark, data_dir, "embeddings")
+    found = hamming_index.nearest_neighbours(embeddings, F.col("vec_id") % 50 == 0)
+    return found.withColumnRenamed("id", "vec_id")
