@@ -77,10 +77,14 @@ _WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 def drop_written(*tables: DataFrame) -> None:
     """Free the space of tables that :func:`written_table` gave in this
-    application, once nothing reads them any more."""
+    application, once nothing reads them any more.
+
+    Spark deletes shuffle files when its driver collects the plans they belong to,
+    which can take half an hour; asking for a collection frees them now."""
     for table in tables:
         target = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop(table))
         target.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(target, True)
+    tables[0].sparkSession._jvm.System.gc()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
