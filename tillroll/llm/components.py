@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import written_table
+from tillroll.session import drop_written, written_table
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ def components(links: DataFrame) -> DataFrame:
         larger = written_table(larger.filter("a <> b").distinct(), "links")
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
-        edges = written_table(smaller.filter("a <> b").distinct(), "links")
+        before, edges = edges, written_table(smaller.filter("a <> b").distinct(), "links")
+        drop_written(before, larger)
         new = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if new == state:
             break

@@ -34,14 +34,14 @@ from pyspark.sql import functions as F
 from tillroll.llm.arrow_blocks import blocks
 from tillroll.llm.linking import linked_groups
 from tillroll.llm.word_arrays import SPACED, Words, mix
-from tillroll.session import written_table
+from tillroll.session import drop_written, written_table
 
 SHINGLE = 5
 #: Sets link when 100 * shared >= SIMILAR * union.
 SIMILAR = 75
 #: Shingles put last in the first order: at most so many, met so often at least
 #: among so many shingles of documents seen together.
-FREQUENT, OFTEN, TOGETHER = 250_000, 4, 2_000_000
+FREQUENT, OFTEN, TOGETHER = 250_000, 4, 1_000_000
 #: Sizes (n, m) and places in the first order of a shared shingle that allow it:
 #: similar sets share 3 of 7 of all their shingles, and more than a twelfth of
 #: the smaller size among as many first ones as may differ and that twelfth.
@@ -196,11 +196,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         ),
         "postings",
     )
+    whole, table = table, written_table(table.drop("first"), "shingle-counts")
+    drop_written(whole)
     asked = nodes.join(postings.select("node").distinct(), "node")
     sets = written_table(
         texts.join(asked, "doc_id").select("node", "text").mapInArrow(_whole_sets, "node long, shingles binary"), "sets"
     )
     similar = linked_groups(postings, lambda pairs: _similar(pairs, sets), _COMPARABLE)
+    drop_written(postings, sets)
     groups = nodes.join(similar, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     groups = written_table(groups.join(smallest, "component").select("node", "component_id"), "groups")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
-from tillroll.session import written_table
+from tillroll.session import drop_written, written_table
 
 #: Turns of comparing each thing with one other before all pairs left are compared.
 TURNS = 3
@@ -70,5 +70,9 @@ def linked_groups(
         if links is not None and found.isEmpty():
             break
         links = found if links is None else links.union(found)
-        open_postings = _grouped(postings, links)
-    return components(links.union(written_table(similar(_all_partners(open_postings, comparable)), "links")))
+        before, open_postings = open_postings, _grouped(postings, links)
+        if turn:
+            drop_written(before)
+    links = links.union(written_table(similar(_all_partners(open_postings, comparable)), "links"))
+    drop_written(open_postings)
+    return components(links)

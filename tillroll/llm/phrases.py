@@ -34,9 +34,9 @@ LONGEST, FREQUENT, INSIDE, TOP = 3, 10, 50, 2000
 BREAKS = ".,;:!?\n\x0b\x0c\r"
 _BREAK, _WORD = ~byte_set(BREAKS), byte_set(BREAKS + " \t")
 
-#: Bytes of text hashed at once, hashes that a task counts before it sends them
-#: on, and bytes of text for each range of hashes.
-BLOCK, HELD, RANGE = 1 << 20, 1_000_000, 4 << 20
+#: Hashes that a task counts before it sends them on, and bytes of text for each
+#: range of hashes.
+HELD, RANGE = 1_000_000, 4 << 20
 #: The last two bits of a hash tell how many words it stands for; 0 is for the
 #: language, counted once a word.
 _SIZE = np.uint64(3)
@@ -105,7 +105,7 @@ def _counted(batches: Iterator[pa.RecordBatch], longest: int, bits: int, ranges:
         packed = {name: [_packed(part[name]) for part in parts] for name in _FIELDS}
         return pa.RecordBatch.from_pydict({"range": place[edges[:-1]], **packed})
 
-    for block in blocks(batches, "text", BLOCK):
+    for block in blocks(batches, "text"):
         texts = [t or b"" for t in block.column("text").cast(pa.binary()).to_pylist()]
         docs = block.column("doc").to_numpy()
         for found in _hashed(texts, block.column("lang").to_pylist(), longest, bits):
@@ -167,7 +167,7 @@ def _read(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBat
 
 def _recounted(batches: Iterator[pa.RecordBatch], shared: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
     """All phrases that have one of the ``shared`` hashes, counted by text."""
-    for block in blocks(batches, "text", BLOCK):
+    for block in blocks(batches, "text"):
         texts = [t or b"" for t in block.column("text").cast(pa.binary()).to_pylist()]
         langs, counts = block.column("lang").to_pylist(), Counter()
         for size, found in enumerate(_hashed(texts, langs, LONGEST, bits)):
