@@ -8,7 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Characters of text worked on at once; a single longer text is a block of its own.
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 4 << 20
+#: The same where words are hashed, which takes some fifty times the text's size.
+HASHED_CHARS = 1 << 20
 
 
 def blocks(batches: Iterator[pa.RecordBatch], text_col: str, limit: int = BLOCK_CHARS) -> Iterator[pa.RecordBatch]:

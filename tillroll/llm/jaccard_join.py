@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrow_blocks import blocks
+from tillroll.llm.arrow_blocks import HASHED_CHARS, blocks
 from tillroll.llm.linking import linked_groups
 from tillroll.llm.word_arrays import SPACED, Words, mix
 from tillroll.session import drop_written, written_table
@@ -51,6 +51,13 @@ _COMPARABLE = (
     f" and n.place <= n.size {_SPARE} and m.place <= m.size {_SPARE}"
 )
 
+#: Each set has a bit for every 1,024th of the hashes, set if it holds an odd number
+#: of them.  Every shingle that only one of two sets has changes one bit, and
+#: similar sets have at most a seventh of all their shingles for themselves.
+PARITY_LONGS = 16
+_ALIKE = " + ".join(f"bit_count(n.detail[{i}] ^ m.detail[{i}])" for i in range(PARITY_LONGS))
+_ALIKE = f"{_ALIKE} <= (n.size + m.size) div 7"
+
 
 def shingle_sets(texts: list[bytes | None], size: int = SHINGLE) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text.
@@ -86,7 +93,7 @@ def _often_met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(found[often].view(np.int64)), pa.array(times[often], pa.int64())], ["shingle", "times"]
         )
 
-    for block in blocks(batches, "text"):
+    for block in blocks(batches, "text", HASHED_CHARS):
         for s in shingle_sets(block.column("text").cast(pa.binary()).to_pylist()):
             held.append(s)
             size += len(s)
@@ -119,7 +126,7 @@ def _first(shingles: np.ndarray, many: int, frequent: tuple[np.ndarray, np.ndarr
 
 
 def _first_pass(batches: Iterator[pa.RecordBatch], frequent: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, "text"):
+    for block in blocks(batches, "text", HASHED_CHARS):
         sets = shingle_sets(block.column("text").cast(pa.binary()).to_pylist())
         sizes = [len(s) for s in sets]
         # At least three quarters of a set are shared; see the module's text.
@@ -135,13 +142,19 @@ def _first_pass(batches: Iterator[pa.RecordBatch], frequent: tuple[np.ndarray, n
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, "text"):
+    for block in blocks(batches, "text", HASHED_CHARS):
         sets = shingle_sets(block.column("text").cast(pa.binary()).to_pylist())
         yield pa.RecordBatch.from_arrays(
-            [block.column("node"), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"]
+            [block.column("node"), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(map(_parity, sets))],
+            ["node", "shingles", "detail"],
         )
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    odd = np.bincount((shingles >> np.uint64(54)).astype(np.int64), minlength=64 * PARITY_LONGS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
@@ -200,9 +213,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     drop_written(whole)
     asked = nodes.join(postings.select("node").distinct(), "node")
     sets = written_table(
-        texts.join(asked, "doc_id").select("node", "text").mapInArrow(_whole_sets, "node long, shingles binary"), "sets"
+        texts.join(asked, "doc_id").select("node", "text").mapInArrow(_whole_sets, "node long, shingles binary, detail array<long>"), "sets"
     )
-    similar = linked_groups(postings, lambda pairs: _similar(pairs, sets), _COMPARABLE)
+    similar = linked_groups(postings, lambda pairs: _similar(pairs, sets), _COMPARABLE, details=sets.select("node", "detail"), alike=_ALIKE)
     drop_written(postings, sets)
     groups = nodes.join(similar, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -55,14 +55,17 @@ def _all_partners(postings: DataFrame, comparable: str) -> DataFrame:
 
 
 def linked_groups(
-    postings: DataFrame, similar: Callable[[DataFrame], DataFrame], comparable: str, turns: int = TURNS
+    postings: DataFrame, similar: Callable[[DataFrame], DataFrame], comparable: str, turns: int = TURNS,
+    details: DataFrame | None = None, alike: str = "true",
 ) -> DataFrame:
     """(node, component) for every node that is similar to another.
 
     ``postings`` (key, node, n) lists the keys of each node and what is known
     of it, such as its size; ``similar`` keeps the pairs (a, b) that are;
     ``comparable`` is a condition on what is known of two nodes, n and m, that
-    similar ones always meet.
+    similar ones always meet.  ``alike`` is a further one for the last step, when
+    many pairs are left; it may also use what ``details`` (node, detail) holds, as
+    n.detail and m.detail.
     """
     open_postings, links = postings.withColumn("label", F.col("node")), None
     for turn in range(turns):
@@ -73,6 +76,10 @@ def linked_groups(
         before, open_postings = open_postings, _grouped(postings, links)
         if turn:
             drop_written(before)
-    links = links.union(written_table(similar(_all_partners(open_postings, comparable)), "links"))
+    left = open_postings
+    if details is not None:
+        left = left.join(details, "node").withColumn("n", F.col("n").withField("detail", F.col("detail"))).drop("detail")
+    pairs = _all_partners(left, f"{comparable} and {alike}")
+    links = links.union(written_table(similar(pairs), "links"))
     drop_written(open_postings)
     return components(links)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrow_blocks import blocks
+from tillroll.llm.arrow_blocks import HASHED_CHARS, blocks
 from tillroll.llm.word_arrays import ALPHANUMERIC, SPACED, Words, mix
 
 BITS = 18
@@ -99,7 +99,7 @@ def fit_grades(rated: DataFrame, limit: int = RATED) -> OrdinalModel:
     chosen = rated.filter("grade is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", HASHED_CHARS):
             rows, found = features(block.column("text").cast(pa.binary()).to_pylist())
             ends = np.searchsorted(rows, np.arange(block.num_rows + 1))
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found, pa.int32()))
@@ -118,7 +118,7 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, id_col: str = "doc_id"
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def graded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", HASHED_CHARS):
             chances = shared.value.at_least(block.column("text").cast(pa.binary()).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), pa.array(chances.sum(axis=1)), pa.array(chances[:, -1])],
@@ -135,7 +135,7 @@ def keep_good(docs: DataFrame, model: OrdinalModel, least: float = SELECTED, tex
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, text_col):
+        for block in blocks(batches, text_col, HASHED_CHARS):
             chances = shared.value.at_least(block.column(text_col).cast(pa.binary()).to_pylist())
             yield block.filter(pa.array(chances[:, -1] >= least))
 

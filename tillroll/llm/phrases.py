@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrow_blocks import blocks
+from tillroll.llm.arrow_blocks import HASHED_CHARS, blocks
 from tillroll.llm.word_arrays import Words, byte_set, mix, runs
 from tillroll.session import written_table
 
@@ -105,7 +105,7 @@ def _counted(batches: Iterator[pa.RecordBatch], longest: int, bits: int, ranges:
         packed = {name: [_packed(part[name]) for part in parts] for name in _FIELDS}
         return pa.RecordBatch.from_pydict({"range": place[edges[:-1]], **packed})
 
-    for block in blocks(batches, "text"):
+    for block in blocks(batches, "text", HASHED_CHARS):
         texts = [t or b"" for t in block.column("text").cast(pa.binary()).to_pylist()]
         docs = block.column("doc").to_numpy()
         for found in _hashed(texts, block.column("lang").to_pylist(), longest, bits):
@@ -167,7 +167,7 @@ def _read(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBat
 
 def _recounted(batches: Iterator[pa.RecordBatch], shared: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
     """All phrases that have one of the ``shared`` hashes, counted by text."""
-    for block in blocks(batches, "text"):
+    for block in blocks(batches, "text", HASHED_CHARS):
         texts = [t or b"" for t in block.column("text").cast(pa.binary()).to_pylist()]
         langs, counts = block.column("lang").to_pylist(), Counter()
         for size, found in enumerate(_hashed(texts, langs, LONGEST, bits)):
