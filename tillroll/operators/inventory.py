@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import cancellation_invoice, regular_code, truncated_percent
 from tillroll.operators.cleaning import DEDUPED_CTE_SQL, SALES_CTE_SQL
 from tillroll.operators.ranking import global_row_number
+from tillroll.session import written_table
 
 #: Pairs bought together fewer times than this are noise.
 MIN_PAIR_COUNT = 3
@@ -172,27 +173,23 @@ def co_purchase_pairs(
     sizes in distinct codes, which the definition of the count requires.
     """
     items = basket_item_lines(clean, basket_col)
-    weighted = items.groupBy(basket_col, "stock_code").agg(F.count(F.lit(1)).alias("_w"))
-    left = weighted.select(
-        F.col(basket_col).alias("_basket"), F.col("stock_code").alias("product_bought"), F.col("_w").alias("_wa")
-    )
-    right = weighted.select(
-        F.col(basket_col).alias("_basket"), F.col("stock_code").alias("bought_with"), F.col("_w").alias("_wb")
+    # Stored once, so that the lines are cleaned once and not for each side.
+    weighted = written_table(
+        items.groupBy(F.col(basket_col).alias("_basket"), "stock_code").agg(F.count(F.lit(1)).alias("_w")), "basket-codes"
     )
+    left = weighted.select("_basket", F.col("stock_code").alias("_a"), F.col("_w").alias("_wa"))
+    right = weighted.select("_basket", F.col("stock_code").alias("_b"), F.col("_w").alias("_wb"))
     # Each unordered pair is counted once (a < b) and mirrored afterwards,
     # which halves the joined rows and the pair aggregation.
-    pairs = left.join(right, "_basket").filter(F.col("product_bought") < F.col("bought_with"))
     counted = (
-        pairs.groupBy("product_bought", "bought_with")
+        left.join(right, "_basket")
+        .filter(F.col("_a") < F.col("_b"))
+        .groupBy("_a", "_b")
         .agg(F.sum(F.col("_wa") * F.col("_wb")).cast("long").alias("bought_together_frequency"))
         .filter(F.col("bought_together_frequency") >= min_count)
     )
-    mirrored = counted.select(
-        F.col("bought_with").alias("product_bought"),
-        F.col("product_bought").alias("bought_with"),
-        "bought_together_frequency",
-    )
-    return counted.unionByName(mirrored)
+    both = [F.struct(F.col(a).alias("product_bought"), F.col(b).alias("bought_with")) for a, b in [("_a", "_b"), ("_b", "_a")]]
+    return counted.select(F.inline(F.array(*both)), "bought_together_frequency")
 
 
 _PAIRS_CTE_SQL = f"""{DEDUPED_CTE_SQL},
