@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tillroll.functions import cancellation_invoice, regular_code, truncated_percent
 from tillroll.operators.cleaning import DEDUPED_CTE_SQL, SALES_CTE_SQL
 from tillroll.operators.ranking import global_row_number
-from tillroll.session import written_table
 
 #: Pairs bought together fewer times than this are noise.
 MIN_PAIR_COUNT = 3
@@ -173,10 +172,7 @@ def co_purchase_pairs(
     sizes in distinct codes, which the definition of the count requires.
     """
     items = basket_item_lines(clean, basket_col)
-    # Stored once, so that the lines are cleaned once and not for each side.
-    weighted = written_table(
-        items.groupBy(F.col(basket_col).alias("_basket"), "stock_code").agg(F.count(F.lit(1)).alias("_w")), "basket-codes"
-    )
+    weighted = items.groupBy(F.col(basket_col).alias("_basket"), "stock_code").agg(F.count(F.lit(1)).alias("_w"))
     left = weighted.select("_basket", F.col("stock_code").alias("_a"), F.col("_w").alias("_wa"))
     right = weighted.select("_basket", F.col("stock_code").alias("_b"), F.col("_w").alias("_wb"))
     # Each unordered pair is counted once (a < b) and mirrored afterwards,
