@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import ntz_literal
-from tillroll.operators import cleaning, customers
+from tillroll.operators import changes, cleaning, customers
 from tillroll.plans import jobs
 from tillroll.schema import LINE_COLUMNS
 from tillroll.session import store_root
@@ -81,6 +81,12 @@ def export_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Merging ---------------------------------------------------------------------
 
 
+def restate_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's sales grew as late export lines arrived."""
+    parsed = parsed_exports(spark, data_dir)
+    return changes.restate_monthly_sales(parsed.filter(F.col("kind") == exports.GOOD))
+
+
 def new_lines(base: DataFrame, candidates: DataFrame) -> DataFrame:
     """Distinct candidate lines equal to no base row on all eight columns
     (nulls equal).  The base is first narrowed to the candidates' date range,

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from tillroll.operators import catalogue, cleaning, customers, inventory, sales, segments
+from tillroll.operators import catalogue, cleaning, cube, customers, inventory, sales, segments
 from tillroll.schema import LINE_COLUMNS
 from tillroll.session import store_root
 from tillroll.sources.store import TableStore
@@ -26,6 +26,7 @@ CUSTOMER_RFM_TABLE = "customer_rfm_table"
 BOUGHT_TOGETHER = "bought_together"
 SEGMENT_HISTORY = "segment_history"
 PRODUCT_CATALOGUE = "product_catalogue"
+DASHBOARD_CUBE = "dashboard_cube"
 
 RESULT_TABLES = [CLEAN_LINES, INVOICE_SALES, CUSTOMER_TABLE, CUSTOMER_RFM_TABLE, BOUGHT_TOGETHER]
 
@@ -120,5 +121,11 @@ def product_catalogue_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_for(spark, data_dir).write(PRODUCT_CATALOGUE, catalogue.product_catalogue(clean))
 
 
+def dashboard_cube_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store sales, invoices and customers at every level of the dashboard."""
+    sold = sales.sales_lines(cleaning.clean_lines(read_invoice_lines(spark, data_dir)))
+    return store_for(spark, data_dir).write(DASHBOARD_CUBE, cube.dashboard_cube(sold))
+
+
 def run_full_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_analysis(store_for(spark, data_dir), read_invoice_lines(spark, data_dir))

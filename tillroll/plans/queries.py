@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, customers, forecast, inventory, returns, rules, sales
+from tillroll.operators import changes, cleaning, customers, forecast, inventory, losses, returns, rules, sales
 from tillroll.plans.stages import Stages
 from tillroll.sources.tables import read_invoice_lines
 
@@ -321,3 +321,12 @@ def product_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_product_demand(stages(spark, data_dir).sales)
+
+
+def value_write_offs(spark: SparkSession, data_dir: str) -> DataFrame:
+    of = stages(spark, data_dir)
+    return losses.value_write_offs(cleaning.write_off_lines(of.described), of.sales)
+
+
+def explain_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.explain_monthly_sales(stages(spark, data_dir).sales)
