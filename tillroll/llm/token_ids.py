@@ -6,7 +6,7 @@ import json
 import re
 from array import array
 from collections.abc import Callable
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -22,6 +22,7 @@ _PIECES = 200_000
 _L, _M = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff", r"!-&(-/:-@\[-`{-~"
 #: Words that every tokenizer here cuts into runs of letters, of marks, and line breaks.
 _SIMPLE = re.compile(rf" ?[{_L}]+[{_M}]*(?:\n[{_L}]+[{_M}]*)?")
+_RUN = re.compile(rf" ?[{_L}]+")
 _PIECE = re.compile(rf" ?[{_L}]+|[{_M}]+|\n")
 
 #: Byte-level vocabularies write printable bytes as themselves and the others as
@@ -56,7 +57,7 @@ class TokenIds:
         self.ignores_case = split is lower_words
         self.table = WordTable(self._ids, split, self.specials)
         self.merges = self.tokenizer.model
-        self.piece = lru_cache(_PIECES)(self._piece)
+        self.pieces: dict[str, bytes] = {}
 
     def _piece(self, piece: str) -> bytes:
         """The ids of a piece that the tokenizer doesn't cut further."""
@@ -65,14 +66,35 @@ class TokenIds:
             letters = letters.replace(" ", "\u0120").replace("\n", "\u010a")
         else:
             letters = letters.encode().decode("latin-1").translate(_BYTE_LETTERS)
-        return array("I", [t.id for t in self.merges.tokenize(letters)]).tobytes()
+        found = self.merges.tokenize(letters)
+        if len(found) == 1:
+            return found[0].id.to_bytes(4, "little")
+        return array("I", [t.id for t in found]).tobytes()
 
     def _ids(self, words: list[str]) -> list[bytes]:
         """The ids of each word.  Pieces of simple words go straight to the
         tokenizer's merges, which takes less than half the time."""
-        simple = [bool(_SIMPLE.fullmatch(w)) for w in words]
-        others = iter(self._whole_ids([w for w, s in zip(words, simple) if not s]))
-        return [b"".join(map(self.piece, _PIECE.findall(w))) if s else next(others) for w, s in zip(words, simple)]
+        if len(self.pieces) > _PIECES:
+            self.pieces.clear()
+        known, out, others = self.pieces, [], []
+        for word in words:
+            if _RUN.fullmatch(word):
+                # Words are remembered elsewhere, so that only parts of other words are here.
+                out.append(known.get(word) or self._piece(word))
+            elif _SIMPLE.fullmatch(word):
+                ids = b""
+                for piece in _PIECE.findall(word):
+                    own = known.get(piece)
+                    if own is None:
+                        own = known[piece] = self._piece(piece)
+                    ids += own
+                out.append(ids)
+            else:
+                others.append(len(out))
+                out.append(b"")
+        for i, ids in zip(others, self._whole_ids([words[i] for i in others])):
+            out[i] = ids
+        return out
 
     def _whole_ids(self, words: list[str]) -> list[bytes]:
         out = []
