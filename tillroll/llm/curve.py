@@ -11,9 +11,11 @@ filter on any of them skips files.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import number_rows
+from tillroll.session import reliable_checkpoint
 
 BITS = 5
 
@@ -61,12 +63,37 @@ def hilbert_index(cells: list[Column], bits: int = BITS) -> Column:
     return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0), F.lit(-1)), start, step, lambda at: at["index"])
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """A number in the order of the column: itself, or the first seven bytes of a text."""
-    if dict(df.dtypes)[name] != "string":
-        return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
-    head = F.hex(F.substring(F.encode(F.coalesce(F.col(name), F.lit("")), "UTF-8"), 1, 7))
-    return F.conv(F.rpad(head, 14, "0"), 16, 10).cast("double")
+def _text_cuts(df: DataFrame, text: Column) -> list[str]:
+    """The values that end each of ``2**BITS`` ranges of about equal row counts.
+
+    Whole values are counted and put in order in ranges, so neither a common
+    beginning nor the number of different values matters.
+    """
+    spark = df.sparkSession
+    counts = df.groupBy(text.alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = reliable_checkpoint(counts.repartitionByRange(ranges, "value").withColumn("range", F.spark_partition_id()))
+    # One row for each range, so one task can add them up.
+    earlier = W.orderBy("range").rowsBetween(W.unboundedPreceding, -1)
+    before = counts.groupBy("range").agg(F.sum("rows").alias("held")).select(
+        "range", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before"), F.sum("held").over(W.partitionBy()).alias("total")
+    )
+    so_far = W.partitionBy("range").orderBy("value").rowsBetween(W.unboundedPreceding, 0)
+    ends = counts.withColumn("end", F.sum("rows").over(so_far)).join(F.broadcast(before), "range")
+    cell = lambda rows: F.floor((F.col("before") + rows) * (1 << BITS) / F.col("total"))
+    last = ends.filter((cell(F.col("end")) > cell(F.col("end") - F.col("rows"))) & (F.col("before") + F.col("end") < F.col("total")))
+    return [r["value"] for r in last.select("value").collect()]
+
+
+def _cells(df: DataFrame, dimensions: list[str]) -> list[Column]:
+    """The range that each row's value is in, for each dimension."""
+    kinds = dict(df.dtypes)
+    values = {d: F.coalesce(d, F.lit("")) if kinds[d] == "string" else F.coalesce(F.col(d).cast("double"), F.lit(0.0)) for d in dimensions}
+    steps = F.array(*[F.lit(i / (1 << BITS)) for i in range(1, 1 << BITS)])
+    numbers = [d for d in dimensions if kinds[d] != "string"]
+    found = df.agg(F.count(F.lit(1)), *[F.percentile_approx(values[d], steps) for d in numbers]).first()
+    cuts = dict(zip(numbers, found[1:])) | {d: _text_cuts(df, values[d]) for d in dimensions if kinds[d] == "string"}
+    return [sum((F.when(values[d] > c, 1).otherwise(0) for c in set(cuts[d] or [])), F.lit(0)) for d in dimensions]
 
 
 def curve_shards(df: DataFrame, dimensions: list[str], tie_breakers: list[str], shards: int = 8) -> DataFrame:
@@ -76,25 +103,16 @@ def curve_shards(df: DataFrame, dimensions: list[str], tie_breakers: list[str],
     Row counts of shards differ by one at most.  Nulls count as 0 or as an
     empty text.  ``tie_breakers`` order the rows of one cell; rows equal in
     all of them are interchangeable.  An empty table gives an empty result.
+    Columns of ``df`` that are called shard or slot are replaced.
     """
-    numbers = [_as_number(df, d) for d in dimensions]
-    steps = F.array(*[F.lit(i / (1 << BITS)) for i in range(1, 1 << BITS)])
-    cuts = df.agg(*[F.percentile_approx(x, steps).alias(f"cuts_{i}") for i, x in enumerate(numbers)]).first()
-    cells = [
-        sum((F.when(x > c, 1).otherwise(0) for c in sorted(set(at or []))), F.lit(0))
-        for x, at in zip(numbers, cuts)
-    ]
-    names = [f"_cell_{i}" for i in range(len(cells))]
-    placed = df.withColumns(dict(zip(names, cells)))
-    placed = placed.withColumn("_curve", hilbert_index([F.col(n) for n in names])).drop(*names)
-    numbered, total = number_rows(placed, [F.col(c) for c in ["_curve", *tie_breakers]], "_row")
-    shard = F.expr(f"(_row - 1) * {shards} div {max(total, 1)}")
+    kept = [c for c in df.columns if c not in ("shard", "slot")]
+    placed = df.select(F.struct(*kept).alias("row"), F.struct(*tie_breakers).alias("ties"), F.array(*_cells(df, dimensions)).alias("cells"))
+    curve = hilbert_index([F.col("cells")[i] for i in range(len(dimensions))])
+    numbered, total = number_rows(placed.withColumn("curve", curve).drop("cells"), [F.col("curve"), F.col("ties")], "nth")
+    shard = F.expr(f"(nth - 1) * {shards} div {max(total, 1)}")
+    numbered = numbered.withColumn("shard", shard.cast("int"))
     first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
-    return (
-        numbered.withColumn("shard", shard.cast("int"))
-        .withColumn("slot", F.col("_row") - 1 - first)
-        .drop("_curve", "_row")
-    )
+    return numbered.select("row.*", "shard", (F.col("nth") - 1 - first).alias("slot"))
 
 
 def write_shards(df: DataFrame, dimensions: list[str], tie_breakers: list[str], path: str, shards: int = 8) -> None:
