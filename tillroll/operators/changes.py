@@ -26,10 +26,11 @@ def explain_monthly_sales(sales: DataFrame) -> DataFrame:
         .groupBy("customer_id", month_start().alias("month"))
         .agg(F.sum("sales").alias("sales"))
     )
-    # One row for each calendar month, so one task can number them.
-    in_order = Window.orderBy("month")
-    months = spent.select("month").distinct().select(
-        "month", F.row_number().over(in_order).alias("nth"), F.lead("month").over(in_order).alias("next_month")
+    # One row for each calendar month: few enough to number them here.
+    months = sorted(r.month for r in spent.select("month").distinct().collect())
+    months = spent.sparkSession.createDataFrame(
+        [(month, k, after) for k, (month, after) in enumerate(zip(months, [*months[1:], None]), 1)],
+        "month timestamp_ntz, nth int, next_month timestamp_ntz",
     )
     own = Window.partitionBy("customer_id").orderBy("nth")
     spent = spent.join(F.broadcast(months), "month").select(
