@@ -67,3 +67,13 @@ def test_second_application_resumes(spark, tmp_path):
     assert first["stream_monthly_sales"] != want["stream_monthly_sales"]
     for name in JOBS:
         assert second[name] == want[name], name
+
+
+def test_small_files_are_taken_in_together(spark, tmp_path):
+    messages = spark.read.parquet(f"{dataset('sf0.001')}/line_messages.parquet")
+    messages.repartitionByRange(6, "msg_offset").write.parquet(f"{tmp_path}/line_messages.parquet")
+    assert len(list(tmp_path.glob("line_messages.parquet/part-*"))) == 6
+    paths = feed.run_ingest(spark, str(tmp_path))
+    done = Path(paths.checkpoint("ingest").removeprefix("file:")) / "commits"
+    assert [f.name for f in done.iterdir() if f.name.isdigit()] == ["0"]
+    assert feed.ingested_lines(paths).count() == feed.ingest_line_messages(spark, dataset("sf0.001")).count()

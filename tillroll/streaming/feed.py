@@ -49,6 +49,9 @@ ALERT_MIN_CANCELLED = 3
 #: Micro-batches with at most this many keys are broadcast (about 50 bytes
 #: a key) when checked against the stored keys.
 BROADCAST_BATCH_KEYS = 1_000_000
+#: Size of the message files taken in at once.  Every micro-batch looks through the stored keys,
+#: so that many small ones would take time with the square of the feed.
+BATCH_BYTES = 1 << 30
 #: An hourly window closes this long after it ends.
 WINDOW_GRACE = "2 hours"
 #: Lines arriving more than this many seconds after their invoice are late.
@@ -84,7 +87,7 @@ def message_stream(spark: SparkSession, data_dir: str, table: str = "line_messag
     be one file or a folder of part files."""
     return (
         spark.readStream.schema(MESSAGE_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
         .parquet(f"{data_dir.rstrip('/')}/{table}*.parquet")
     )
 
@@ -149,7 +152,8 @@ class LineIngest:
         return seen.join(probe, "msg_key", "left_semi")
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        first = first_deliveries(parse_messages(batch)).persist()
+        # Parsed last: once for each key, and by as many tasks as the shuffle has.
+        first = parse_messages(first_deliveries(batch)).persist()
         try:
             seen = self.seen_keys()
             if seen is None:
