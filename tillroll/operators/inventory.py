@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import cancellation_invoice, regular_code, truncated_percent
 from tillroll.operators.cleaning import DEDUPED_CTE_SQL, SALES_CTE_SQL
+from tillroll.operators.pair_counts import pair_counts
 from tillroll.operators.ranking import global_row_number
 
 #: Pairs bought together fewer times than this are noise.
@@ -165,26 +166,19 @@ def co_purchase_pairs(
 
     Each basket is first collapsed to (code, weight), the weight being the
     code's number of distinct descriptions in it, so a pair adds
-    ``weight_a * weight_b``.  The pairs come from an equi-join of the items
-    with themselves on the basket: adaptive execution splits a skewed
-    basket partition over several tasks, and pair counts are combined
-    map-side before they are shuffled.  Work is the sum of squared basket
-    sizes in distinct codes, which the definition of the count requires.
+    ``weight_a * weight_b``.  Popular minutes hold much of the catalogue, so
+    pairs are counted by multiplying matrices and never listed per basket.
     """
-    items = basket_item_lines(clean, basket_col)
-    weighted = items.groupBy(F.col(basket_col).alias("_basket"), "stock_code").agg(F.count(F.lit(1)).alias("_w"))
-    left = weighted.select("_basket", F.col("stock_code").alias("_a"), F.col("_w").alias("_wa"))
-    right = weighted.select("_basket", F.col("stock_code").alias("_b"), F.col("_w").alias("_wb"))
-    # Each unordered pair is counted once (a < b) and mirrored afterwards,
-    # which halves the joined rows and the pair aggregation.
+    # All items of a basket go to one task; there are as many as products at most.
+    items = basket_item_lines(clean, basket_col).repartition(basket_col)
+    weighted = items.groupBy(basket_col, "stock_code").agg(F.count(F.lit(1)).alias("weight"))
+    # Each unordered pair is counted once (a < b) and mirrored afterwards.
     counted = (
-        left.join(right, "_basket")
-        .filter(F.col("_a") < F.col("_b"))
-        .groupBy("_a", "_b")
-        .agg(F.sum(F.col("_wa") * F.col("_wb")).cast("long").alias("bought_together_frequency"))
+        pair_counts(weighted, basket_col)
+        .select("a", "b", F.col("times").alias("bought_together_frequency"))
         .filter(F.col("bought_together_frequency") >= min_count)
     )
-    both = [F.struct(F.col(a).alias("product_bought"), F.col(b).alias("bought_with")) for a, b in [("_a", "_b"), ("_b", "_a")]]
+    both = [F.struct(F.col(a).alias("product_bought"), F.col(b).alias("bought_with")) for a, b in [("a", "b"), ("b", "a")]]
     return counted.select(F.inline(F.array(*both)), "bought_together_frequency")
 
 
