@@ -25,80 +25,83 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
-MESSAGE_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+MESSAGE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 QUANTITY_PATTERN = r"^-?[0-9]+\z"
 PRICE_PATTERN = r"^-?([0-9]+(\.[0-9]{0,3})?|\.[0-9]{1,3})\z"
 INTEGRAL_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
-def _type_of(v: Column, field: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant"))
-
-
-def _text(v: Column, field: str) -> Column:
-    return F.try_variant_get(v, f"$.{field}", "string")
-
-
-def _present(v: Column, field: str) -> Column:
-    t = _type_of(v, field)
-    return t.isNotNull() & (t != "VOID")
+def _field(name: str, kind: str) -> Column:
+    return F.try_variant_get("_object", f"$.{name}", kind)
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add ``good`` and the eight typed line columns (null unless good)."""
+    # Each step's columns are used several times by the next.  As columns of a step
+    # of their own they are worked out once, which matters most for the parsing.
     # The parser ignores what follows a value.  In a list the payload must be
     # followed by the next entry.
-    pair = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(",0]")))
-    followed = F.try_variant_get(pair, "$[1]", "string") == "0"
-    v = F.when(followed, F.try_variant_get(pair, "$[0]", "variant"))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-
-    qty_type = _type_of(v, "quantity")
-    qty_text = _text(v, "quantity")
-    qty = qty_text.try_cast("int")
-    qty_ok = ~_present(v, "quantity") | (
-        (qty_type.isin(INTEGRAL_TYPES) | (qty_type == "STRING")) & qty_text.rlike(QUANTITY_PATTERN) & qty.isNotNull()
+    pairs = messages.withColumn("_pair", F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(",0]"))))
+    followed = F.try_variant_get("_pair", "$[1]", "string") == "0"
+    objects = pairs.withColumn("_object", F.when(followed, F.try_variant_get("_pair", "$[0]", "variant")))
+    texts = {f"_{c}": _field(c, "string") for c in LINE_COLUMNS if c != "customer_id"}
+    types = {
+        f"_{c}_type": F.schema_of_variant(_field(c, "variant")) for c in ("quantity", "invoice_date", "unit_price", "customer_id")
+    }
+    fields = objects.withColumns(
+        texts
+        | types
+        | {
+            "_is_object": F.coalesce(F.schema_of_variant("_object").startswith("OBJECT"), F.lit(False)),
+            "_customer_id": _field("customer_id", "bigint"),
+            "_customer_number": _field("customer_id", "double"),
+        }
     )
-
-    date_text = _text(v, "invoice_date")
-    parts = [F.regexp_extract(date_text, MESSAGE_DATE_PATTERN, k).try_cast("int") for k in range(1, 7)]
-    ts = F.try_make_timestamp_ntz(*parts)
-    date_ok = ~_present(v, "invoice_date") | (
-        (_type_of(v, "invoice_date") == "STRING") & date_text.rlike(MESSAGE_DATE_PATTERN) & ts.isNotNull()
+    # Where the parts of a date stand that has the pattern; others are never good.
+    places = [(1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)]
+    date_parts = [F.substring("_invoice_date", start, length).try_cast("int") for start, length in places]
+    typed = fields.withColumns(
+        {
+            "_units": F.col("_quantity").try_cast("int"),
+            "_time": F.try_make_timestamp_ntz(*date_parts),
+            "_price": F.col("_unit_price").try_cast(PRICE_TYPE),
+        }
     )
 
-    price_text = _text(v, "unit_price")
-    price = price_text.try_cast(PRICE_TYPE)
-    price_ok = ~_present(v, "unit_price") | (
-        (_type_of(v, "unit_price") == "STRING") & price_text.rlike(PRICE_PATTERN) & price.isNotNull()
-    )
+    def absent(field: str) -> Column:
+        t = F.col(f"_{field}_type")
+        return ~(t.isNotNull() & (t != "VOID"))
 
-    cust_type = _type_of(v, "customer_id")
-    cust = F.try_variant_get(v, "$.customer_id", "bigint")
-    cust_ok = ~_present(v, "customer_id") | (
+    qty_type, cust_type = F.col("_quantity_type"), F.col("_customer_id_type")
+    qty_ok = absent("quantity") | (
+        (qty_type.isin(INTEGRAL_TYPES) | (qty_type == "STRING"))
+        & F.col("_quantity").rlike(QUANTITY_PATTERN)
+        & F.col("_units").isNotNull()
+    )
+    date_ok = absent("invoice_date") | (
+        (F.col("_invoice_date_type") == "STRING")
+        & F.col("_invoice_date").rlike(MESSAGE_DATE_PATTERN)
+        & F.col("_time").isNotNull()
+    )
+    price_ok = absent("unit_price") | (
+        (F.col("_unit_price_type") == "STRING")
+        & F.col("_unit_price").rlike(PRICE_PATTERN)
+        & F.col("_price").isNotNull()
+    )
+    cust_ok = absent("customer_id") | (
         (cust_type.isin(INTEGRAL_TYPES) | cust_type.startswith("DECIMAL") | (cust_type == "DOUBLE"))
-        & (F.try_variant_get(v, "$.customer_id", "double") == cust)
+        & (F.col("_customer_number") == F.col("_customer_id"))
     )
-
-    good = F.coalesce(is_object & qty_ok & date_ok & price_ok & cust_ok, F.lit(False))
-    values = {
-        "invoice_no": _text(v, "invoice_no"),
-        "stock_code": _text(v, "stock_code"),
-        "description": _text(v, "description"),
-        "quantity": qty,
-        "invoice_date": ts,
-        "unit_price": price,
-        "customer_id": cust,
-        "country": _text(v, "country"),
-    }
-    return messages.select(
+    good = F.coalesce(F.col("_is_object") & qty_ok & date_ok & price_ok & cust_ok, F.lit(False))
+    values = {"quantity": "_units", "invoice_date": "_time", "unit_price": "_price"}
+    return typed.withColumn("good", good).select(
         "msg_key",
         "msg_offset",
         "topic_partition",
         "arrived_at",
         "payload",
-        good.alias("good"),
-        *[F.when(good, values[c]).alias(c) for c in LINE_COLUMNS],
+        "good",
+        *[F.when(F.col("good"), F.col(values.get(c, f"_{c}"))).alias(c) for c in LINE_COLUMNS],
     )
 
 
