@@ -1,6 +1,7 @@
 """Restated sales, the dashboard cube and the value of write-offs."""
 
 import datetime as dt
+import re
 from collections import defaultdict
 from decimal import Decimal
 
@@ -53,6 +54,12 @@ def test_cube_matches_sql_and_adds_up(spark, data):
     assert len(by_level) == 8 and len(set(by_level.values())) == 1
 
 
+def test_cube_counts_one_level_after_another(spark):
+    plan = cube.dashboard_cube(q.stages(spark, dataset("sf0.001")).sales)._jdf.queryExecution().optimizedPlan().toString()
+    # Spark's number for each of several distinct counts made at once, which copies every row for each.
+    assert not re.search(r"\bgid#", plan)
+
+
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 def test_changes_add_up_to_the_difference_of_monthly_sales(spark, data):
     sold = q.stages(spark, dataset(data)).sales.filter("invoice_date is not null")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import month_start
 from tillroll.operators.cleaning import SALES_CTE_SQL
+from tillroll.session import written_table
 
 DIMENSIONS = ["month", "country", "stock_code"]
 
@@ -19,27 +22,36 @@ def dashboard_cube(sales: DataFrame) -> DataFrame:
     several countries or months.
 
     Lines are first summed up to one row for each invoice, customer and
-    combination.  Spark then spreads distinct values over tasks before it counts
-    them, so the row for the total isn't one task's work.
+    combination.  What can be added up is then taken from the sums of the finest
+    level.  Invoices and customers are made distinct for one level after another,
+    so that no task holds the values of all levels at once, and those of levels
+    without products are found from the few rows that are left without them.
     """
-    lines = (
+    lines = written_table(
         sales.withColumn("month", month_start())
         .groupBy(*DIMENSIONS, "invoice_no", "customer_id")
-        .agg(F.sum("sales").alias("sales"), F.sum("quantity").alias("units"))
+        .agg(F.sum("sales").alias("sales"), F.sum("quantity").alias("units")),
+        "cube-lines",
     )
+    without_products = written_table(lines.select("month", "country", "invoice_no", "customer_id").distinct(), "cube-buyers")
     level = F.concat_ws(",", *[F.when(F.grouping(d) == 0, d) for d in DIMENSIONS])
-    return (
-        lines.cube(*DIMENSIONS)
-        .agg(
-            level.alias("level"),
-            F.sum("sales").cast("decimal(33,3)").alias("sales"),
-            F.sum("units").alias("units"),
-            F.countDistinct("invoice_no").alias("invoices"),
-            F.countDistinct("customer_id").alias("customers"),
-        )
-        .select(F.when(F.col("level") == "", "total").otherwise(F.col("level")).alias("level"),
-                *DIMENSIONS, "sales", "units", "invoices", "customers")
+    cells = lines.groupBy(*DIMENSIONS).agg(F.sum("sales").alias("sales"), F.sum("units").alias("units"))
+    rows = cells.cube(*DIMENSIONS).agg(
+        level.alias("level"), F.sum("sales").cast("decimal(33,3)").alias("sales"), F.sum("units").alias("units")
+    )
+    for size in range(len(DIMENSIONS) + 1):
+        for dimensions in combinations(DIMENSIONS, size):
+            table = lines if "stock_code" in dimensions else without_products
+            for value, name in [("invoice_no", "invoices"), ("customer_id", "customers")]:
+                seen = table.select(*dimensions, value).dropna(subset=[value]).distinct()
+                counts = seen.groupBy(F.lit(",".join(dimensions)).alias("level"), *dimensions).agg(F.count(F.lit(1)).alias(name))
+                rows = rows.unionByName(counts, allowMissingColumns=True)
+    # Each figure stands in one row of its combination.
+    count = lambda name: F.coalesce(F.max(name), F.lit(0)).alias(name)
+    whole = rows.groupBy("level", *DIMENSIONS).agg(
+        F.max("sales").alias("sales"), F.max("units").alias("units"), count("invoices"), count("customers")
     )
+    return whole.withColumn("level", F.when(F.col("level") == "", "total").otherwise(F.col("level")))
 
 
 DASHBOARD_CUBE_SQL = f"""
