@@ -9,6 +9,12 @@ def test_each_payload_is_parsed_once(spark):
     assert plan.count(",0]") == 1
 
 
+def test_fields_are_taken_out_together(spark):
+    plan = parse_messages(spark.createDataFrame([], MESSAGE_SCHEMA).repartition(2))._jdf.queryExecution().optimizedPlan().toString()
+    # Each would look the object through again for one field.
+    assert "$[0]" in plan and "$.description" not in plan
+
+
 def test_only_whole_dates_are_good(spark):
     # Made-up payloads, most of them damaged on purpose.
     dates = ["2011-02-03T04:05:06", "2011-02-03T04:05:06x", "2011-02-30T04:05:06", "2011-02-03 04:05:06", "x2011-02-03T04:05:06"]

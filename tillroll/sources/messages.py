@@ -31,8 +31,9 @@ PRICE_PATTERN = r"^-?([0-9]+(\.[0-9]{0,3})?|\.[0-9]{1,3})\z"
 INTEGRAL_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
-def _field(name: str, kind: str) -> Column:
-    return F.try_variant_get("_object", f"$.{name}", kind)
+#: Fields whose type counts, beside texts.
+_CHECKED = ["quantity", "invoice_date", "unit_price", "customer_id"]
+_LINE = ", ".join(f"{c}: {'variant' if c in _CHECKED else 'string'}" for c in LINE_COLUMNS)
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -43,18 +44,17 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     # followed by the next entry.
     pairs = messages.withColumn("_pair", F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(",0]"))))
     followed = F.try_variant_get("_pair", "$[1]", "string") == "0"
-    objects = pairs.withColumn("_object", F.when(followed, F.try_variant_get("_pair", "$[0]", "variant")))
-    texts = {f"_{c}": _field(c, "string") for c in LINE_COLUMNS if c != "customer_id"}
-    types = {
-        f"_{c}_type": F.schema_of_variant(_field(c, "variant")) for c in ("quantity", "invoice_date", "unit_price", "customer_id")
-    }
+    # All fields are taken out at once; what isn't an object gives null.
+    line = F.when(followed, F.try_variant_get("_pair", "$[0]", f"struct<{_LINE}>"))
+    objects = pairs.withColumn("_object", line)
+    value = lambda name, kind: F.try_variant_get(f"_object.{name}", "$", kind)
     fields = objects.withColumns(
-        texts
-        | types
+        {f"_{c}": value(c, "string") if c in _CHECKED else F.col(f"_object.{c}") for c in LINE_COLUMNS if c != "customer_id"}
+        | {f"_{c}_type": F.schema_of_variant(f"_object.{c}") for c in _CHECKED}
         | {
-            "_is_object": F.coalesce(F.schema_of_variant("_object").startswith("OBJECT"), F.lit(False)),
-            "_customer_id": _field("customer_id", "bigint"),
-            "_customer_number": _field("customer_id", "double"),
+            "_is_object": F.col("_object").isNotNull(),
+            "_customer_id": value("customer_id", "bigint"),
+            "_customer_number": value("customer_id", "double"),
         }
     )
     # Where the parts of a date stand that has the pattern; others are never good.
