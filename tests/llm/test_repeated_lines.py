@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.llm import fuzzy_lines
 from tillroll.llm.fuzzy_lines import LONGEST, lines, normalised, repeated_lines
 
 
@@ -70,3 +71,16 @@ def test_long_lines_align_again_after_a_change(spark, end):
         assert "".join(r.pieces) == r.text and max(map(len, r.pieces)) <= LONGEST
     first, second = repeated_lines(docs).orderBy("doc_id").collect()
     assert first.repeated == [] and len(second.repeated) >= 0.8 * second.n_lines
+
+
+def test_texts_are_normalised_once(spark, monkeypatch):
+    plans, write = [], fuzzy_lines.written_table
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(fuzzy_lines, "written_table", noted)
+    docs = spark.createDataFrame([(1, "one line of made-up text\nand another"), (2, "one line of made-up test")], "doc_id long, text string")
+    assert [r.repeated for r in repeated_lines(docs).orderBy("doc_id").collect()] == [[], [0]]
+    assert sum(r"\p{L}\p{M}\p{N}" in p for p in plans) == 1
